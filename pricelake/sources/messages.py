@@ -2,8 +2,9 @@
 
 Decoding is JVM-side JSON parsing with declared schemas:
 
-* A payload is *decodable* when it parses as a JSON object (checked with a
-  map-typed parse, which is NULL for invalid JSON, arrays and scalars).
+* A payload is *decodable* when it parses as a JSON object.  The typed
+  parse flags records it could not convert; only those get a map-typed
+  parse, which is NULL for invalid JSON, arrays and scalars.
 * Fields come from a typed parse with partial results: an absent or null
   field, or a field of another JSON type, gives NULL; extra fields are
   ignored; integers become doubles; NaN becomes NULL.
@@ -34,15 +35,27 @@ def _string_field_is_text(payload: Column, field: str) -> Column:
     return payload.rlike(r'"' + field + r'"\s*:\s*"')
 
 
+CORRUPT_FIELD = "_corrupt_record"
+JSON_OBJECT_MAP = T.MapType(T.StringType(), T.StringType())
+
+
 def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
-    """(is_object, typed field columns) for a JSON payload column."""
-    is_object = F.from_json(payload, T.MapType(T.StringType(), T.StringType())).isNotNull()
-    parsed = F.from_json(payload, schema)
+    """(is_object, typed field columns) for a JSON payload column.
+
+    One typed parse with partial results; the parser flags a record it
+    could not fully convert.  Only flagged records (invalid JSON, non-object
+    JSON, or a field of an unexpected type) get a second, map-typed parse
+    to tell a JSON object apart from anything else.
+    """
+    typed = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    parsed = F.from_json(payload, typed, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    clean = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    is_object = F.when(clean, F.lit(True)).otherwise(F.from_json(payload, JSON_OBJECT_MAP).isNotNull())
     fields = []
     for f in schema.fields:
         value = parsed.getField(f.name)
         if isinstance(f.dataType, T.StringType):
-            value = F.when(_string_field_is_text(payload, f.name), value)
+            value = F.when(value.isNotNull() & _string_field_is_text(payload, f.name), value)
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             value = F.when(~F.isnan(value), value)
         fields.append(value.alias(f.name))
