@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from pricelake import schemas
 from pricelake.operators.sessions import assign_bursts
+from pricelake.plans.ingest import stored_keys_in_range
 from pricelake.plans.models import refresh_models as run_refresh_models
 from pricelake.plans.ticks import QUIET_GAP_SECONDS, TICKER_ONLY
 from pricelake.session import new_run_dir
@@ -415,11 +416,12 @@ def load_raw_rows(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir
     """Append the batch's new keys; keys stored before this batch (or earlier in it) are skipped.
 
     Stored keys are the base tables plus increments of *earlier* batches, so
-    a replayed batch recomputes exactly what it wrote the first time.
+    a replayed batch recomputes exactly what it wrote the first time.  The
+    batch is persisted because its time bounds and its rows are both read.
     """
     rows = decode_raw_rows(batch)
     first = Window.partitionBy("type", "timestamp", "ticker").orderBy("arrival_ts", "msg_offset")
-    rows = rows.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
+    rows = rows.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).persist()
     keys = None
     for asset, table in stored_tables(data_dir).items():
         part = with_type(table.read(spark), asset).select("type", "timestamp", "ticker")
@@ -428,10 +430,14 @@ def load_raw_rows(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir
     earlier = _read_batches(spark, inc_root, PRICE_INCREMENT_SCHEMA)
     if earlier is not None:
         keys = keys.unionByName(earlier.filter(F.col("batch_id") < batch_id).select("type", "timestamp", "ticker"))
-    new = rows.join(keys, ["type", "timestamp", "ticker"], "left_anti")
-    new.select("type", "timestamp", "country", "name", "ticker", "price").write.mode("overwrite").parquet(
-        _batch_dir(inc_root, batch_id)
-    )
+    # Only stored keys inside this batch's time range can clash; the bound is pushed into the scans.
+    new = rows.join(stored_keys_in_range(keys, rows), ["type", "timestamp", "ticker"], "left_anti")
+    try:
+        new.select("type", "timestamp", "country", "name", "ticker", "price").write.mode("overwrite").parquet(
+            _batch_dir(inc_root, batch_id)
+        )
+    finally:
+        rows.unpersist()
 
 
 def run_raw_row_stream_load(spark: SparkSession, source: StreamSource, data_dir: str, work_dir: str, trigger: dict | None = None) -> None:
