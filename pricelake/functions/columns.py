@@ -32,7 +32,7 @@ def safe_subtract(fields: Sequence[Column | str]) -> Column:
     return functools.reduce(lambda a, b: a - b, [F.coalesce(_col(f), F.lit(0)) for f in fields])
 
 
-# Text that stands for a NULL field inside a surrogate key (the documented default).
+# Text that stands for a NULL field inside a surrogate key; keys must use this exact text to match existing keys.
 SURROGATE_KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
 
