@@ -5,10 +5,11 @@ check passes.  ``failures`` counts are derived from these frames (see
 :func:`check_suite`).  NULL handling follows each check's documented rule;
 several checks treat NULL as passing, a few treat it as a value.
 
-Ungrouped order-based checks (:func:`sequential_violations`,
-:func:`exclusive_range_violations`) never put a whole table in one task:
-they split the ordering key into buckets and carry each bucket's edge value
-to its neighbour.
+Order-based checks run per group.  :func:`sequential_violations` also
+splits the ordering key into buckets and carries each bucket's edge value
+to its neighbour, so even one huge group (a whole topic partition) is
+spread over many tasks.  :func:`exclusive_range_violations` works on one
+row per range and is meant to be partitioned (for example by ticker).
 """
 
 from __future__ import annotations

@@ -118,10 +118,22 @@ def check_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("topic", "kafka_partition", "msg_offset", F.col("previous_value").alias("previous_offset"))
 
 
+# In the message log, rows equal in (topic, kafka_partition, msg_offset) are copies of one
+# message, equal in every column.  Removing identical rows therefore only needs those three
+# small columns (plus the grouping column), never the payloads, in the shuffle.
+MESSAGE_IDENTITY = ["topic", "kafka_partition", "msg_offset"]
+
+
+def distinct_messages(log: DataFrame, *extra: str) -> DataFrame:
+    return log.select(*MESSAGE_IDENTITY, *extra).distinct()
+
+
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics whose row count changes when identical duplicate rows are removed."""
     log = read_table(spark, data_dir, "tick_messages")
-    return q.equal_rowcount_violations(log, log.distinct(), ["topic"]).select("topic", "count_a", "count_b", "difference")
+    return q.equal_rowcount_violations(log, distinct_messages(log), ["topic"]).select(
+        "topic", "count_a", "count_b", "difference"
+    )
 
 
 def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +146,9 @@ def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick-topic message keys whose count changes when redelivered copies are removed."""
     ticks = read_table(spark, data_dir, "tick_messages").filter(F.col("topic") == schemas.TICK_TOPIC)
-    return q.cardinality_violations(ticks, "msg_key", ticks.distinct(), "msg_key").select("side", "msg_key", "n_records")
+    return q.cardinality_violations(ticks, "msg_key", distinct_messages(ticks, "msg_key"), "msg_key").select(
+        "side", "msg_key", "n_records"
+    )
 
 
 def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
