@@ -17,7 +17,7 @@ from pricelake import schemas
 from pricelake.operators import timeseries as ts
 from pricelake.session import new_run_dir
 from pricelake.sources import messages as msg
-from pricelake.sources.quotes import ingest_window, landed_quotes
+from pricelake.sources.quotes import ingest_window, landed_quotes, parse_bar_time
 from pricelake.sources.storage import path_exists, write_text
 from pricelake.plans.analytics import price_analytics
 from pricelake.sources.tables import (
@@ -259,3 +259,57 @@ def tick_publish(spark: SparkSession, data_dir: str, sink: msg.MessageSink | Non
         sink = sink or msg.MessageSink(folder=f"{new_run_dir(spark, 'tick_publish')}/messages")
         sink.publish(messages)
     return messages
+
+
+def run_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch run: what landed, what was usable, and why the rest was dropped.
+
+    Each landed row is classified once, in this order: no usable close
+    (NULL or NaN), unparseable bar time, ticker not in the dimension for the
+    run's asset class, else usable; rows of failed runs are never usable.
+    Requested tickers count once per run; ``missing_tickers`` are requested
+    tickers without a usable row.  One aggregation over the quote rows, one
+    over the requested lists, joined to the runs (all of them, failed ones
+    included).
+    """
+    runs = read_table(spark, data_dir, "fetch_runs")
+    rows = read_table(spark, data_dir, "quote_rows")
+    dims = read_table(spark, data_dir, "instruments").select(
+        F.col("ticker").alias("_dim_ticker"), F.col("type").alias("_dim_type")
+    )
+    run_info = runs.select("run_id", "asset_type", "http_status")
+    classified = rows.join(broadcast_if_small(run_info), "run_id", "left").join(
+        broadcast_if_small(dims),
+        (F.col("ticker") == F.col("_dim_ticker")) & (F.col("asset_type") == F.col("_dim_type")),
+        "left",
+    )
+    no_close = F.col("close").isNull() | F.isnan("close")
+    bad_time = parse_bar_time(F.col("bar_time")).isNull()
+    unknown = F.col("_dim_ticker").isNull()
+    usable = ~no_close & ~bad_time & ~unknown & (F.col("http_status") == 200)
+    per_run = classified.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_if(usable).alias("usable_rows"),
+        F.count_if(no_close).alias("dropped_no_close"),
+        F.count_if(~no_close & bad_time).alias("dropped_bad_bar_time"),
+        F.count_if(~no_close & ~bad_time & unknown).alias("dropped_unknown_ticker"),
+        F.count_distinct(F.when(usable, F.col("ticker"))).alias("landed_tickers"),
+    )
+    requested = runs.select("run_id", F.explode(F.array_distinct("requested_tickers")).alias("ticker"))
+    got = classified.filter(usable).select("run_id", "ticker").distinct()
+    missing = requested.join(got, ["run_id", "ticker"], "left_anti").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("missing_tickers")
+    )
+    n_requested = runs.select("run_id", F.size(F.array_distinct("requested_tickers")).alias("requested_tickers"))
+    out = (
+        runs.select("run_id", "asset_type", "requested_at", "http_status")
+        .join(n_requested, "run_id", "left")
+        .join(per_run, "run_id", "left")
+        .join(missing, "run_id", "left")
+    )
+    counts = ["landed_rows", "usable_rows", "dropped_no_close", "dropped_bad_bar_time", "dropped_unknown_ticker", "landed_tickers", "missing_tickers"]
+    return out.select(
+        "run_id", "asset_type", "requested_at", "http_status",
+        F.col("requested_tickers").cast("bigint").alias("requested_tickers"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )
