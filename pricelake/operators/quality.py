@@ -194,19 +194,21 @@ def sequential_violations(
     """Rows whose value is not the previous value (in value order) plus ``interval``.
 
     The first row of a group passes; a repeated value fails once per extra
-    copy.  With ``datepart`` the step is a time interval (``timestamp_add``).
-
-    To keep one huge group from landing in a single task, values are split
-    into buckets (``bucket_width`` units, microseconds for timestamps);
-    ``lag`` runs within each bucket and the first row of a bucket takes the
-    previous non-empty bucket's maximum from a small per-bucket table.
-    The result column ``previous_<column>`` is named ``previous_value``.
+    copy (its previous value is itself).  With ``datepart`` the step is a
+    time interval (``timestamp_add``).  Returns the group keys, ``column``
+    and ``previous_value``, one row per failing row.
+
+    Copies of a value are counted first (a partial aggregation that combines
+    map-side), so a heavily repeated value never reaches one task as rows.
+    The distinct values are split into buckets (``bucket_width`` units,
+    microseconds for timestamps); ``lag`` runs within each bucket and the
+    first value of a bucket takes the previous non-empty bucket's maximum
+    from a small per-bucket table.
     """
-    numeric = F.unix_micros(F.col(column).cast("timestamp")) if datepart else F.col(column)
-    rows = df.filter(F.col(column).isNotNull()).withColumn(
-        "_bucket", F.floor(numeric / F.lit(bucket_width)).cast("long")
-    )
     keys = list(group_by)
+    values = df.filter(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_copies"))
+    numeric = F.unix_micros(F.col(column).cast("timestamp")) if datepart else F.col(column)
+    rows = values.withColumn("_bucket", F.floor(numeric / F.lit(bucket_width)).cast("long"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(column)
     rows = rows.withColumn("previous_value", F.lag(column).over(within))
     edges = rows.groupBy(*keys, "_bucket").agg(F.max(column).alias("_bucket_max"))
@@ -219,19 +221,34 @@ def sequential_violations(
     heads = heads.withColumn("previous_value", F.col("_carry")).drop(
         "_carry", "_e_bucket", *[f"_e_{k}" for k in keys]
     )
-    rest = rows.filter(F.col("previous_value").isNotNull())
-    allrows = rest.unionByName(heads)
-    if datepart:
-        expected = F.timestamp_add(datepart, F.lit(interval), F.col("previous_value"))
-    else:
-        expected = F.col("previous_value") + F.lit(interval)
-    return allrows.filter(F.col("previous_value").isNotNull() & (F.col(column) != expected)).drop("_bucket")
+    distinct_rows = rows.filter(F.col("previous_value").isNotNull()).unionByName(heads)
 
+    def step(prev: Column) -> Column:
+        return F.timestamp_add(datepart, F.lit(interval), prev) if datepart else prev + F.lit(interval)
 
-def grouped_counts(df: DataFrame, group_by: Sequence[str], name: str) -> DataFrame:
-    if group_by:
-        return df.groupBy(*group_by).agg(F.count(F.lit(1)).alias(name))
-    return df.agg(F.count(F.lit(1)).alias(name))
+    jumps = distinct_rows.filter(F.col("previous_value").isNotNull() & (F.col(column) != step(F.col("previous_value"))))
+    out = jumps.select(*keys, column, "previous_value")
+    repeats = values.filter((F.col("_copies") > 1) & (F.col(column) != step(F.col(column))))
+    extra = repeats.select(
+        *keys,
+        column,
+        F.col(column).alias("previous_value"),
+        F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"),
+    ).drop("_copy")
+    return out.unionByName(extra)
+
+
+def side_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """Row counts of two tables per group, from one aggregation over their tagged union.
+
+    No join: both sides are projected to the group columns, tagged, unioned
+    and counted with conditional counts.  A group absent on one side has a
+    count of 0 there; group keys compare NULL-safely.
+    """
+    keys = list(group_by)
+    tagged = a.select(*keys, F.lit(0).alias("_side")).unionByName(b.select(*keys, F.lit(1).alias("_side")))
+    counts = [F.count_if(F.col("_side") == 0).alias(names[0]), F.count_if(F.col("_side") == 1).alias(names[1])]
+    return tagged.groupBy(*keys).agg(*counts) if keys else tagged.agg(*counts)
 
 
 def equal_rowcount_violations(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -240,20 +257,15 @@ def equal_rowcount_violations(a: DataFrame, b: DataFrame, group_by: Sequence[str
     By default a group present on one side only passes (its difference is
     treated as 0).  ``strict=True`` counts the missing side as 0 rows.
     """
-    ca = grouped_counts(a, group_by, "count_a")
-    cb = grouped_counts(b, group_by, "count_b")
-    if group_by:
-        cond = [ca[k].eqNullSafe(cb[k]) for k in group_by] if strict else list(group_by)
-        joined = ca.join(cb, cond, "full")
-        if strict:
-            joined = joined.select(*[F.coalesce(ca[k], cb[k]).alias(k) for k in group_by], "count_a", "count_b")
-    else:
-        joined = ca.crossJoin(cb)
-    if strict:
-        diff = F.abs(F.coalesce(F.col("count_a"), F.lit(0)) - F.coalesce(F.col("count_b"), F.lit(0)))
-    else:
-        diff = F.coalesce(F.abs(F.col("count_a") - F.col("count_b")), F.lit(0))
-    return joined.withColumn("difference", diff.cast("bigint")).filter(F.col("difference") > 0)
+    counts = side_counts(a, b, group_by, ("count_a", "count_b"))
+    diff = F.abs(F.col("count_a") - F.col("count_b"))
+    if not strict:
+        # A group is compared only when both sides hold it under a non-NULL key.
+        both = (F.col("count_a") > 0) & (F.col("count_b") > 0)
+        for k in group_by:
+            both = both & F.col(k).isNotNull()
+        diff = F.when(both, diff).otherwise(F.lit(0))
+    return counts.withColumn("difference", diff.cast("bigint")).filter(F.col("difference") > 0)
 
 
 def fewer_rows_violations(model: DataFrame, compare: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
@@ -261,15 +273,19 @@ def fewer_rows_violations(model: DataFrame, compare: DataFrame, group_by: Sequen
 
     ``failures`` is the excess, or 1 on a tie.  A group on one side only passes.
     """
-    cm = grouped_counts(model, group_by, "count_model")
-    cc = grouped_counts(compare, group_by, "count_compare")
-    joined = cm.join(cc, list(group_by), "full") if group_by else cm.crossJoin(cc)
+    counts = side_counts(model, compare, group_by, ("count_model", "count_compare"))
+    both = F.lit(True)
+    if group_by:
+        both = (F.col("count_model") > 0) & (F.col("count_compare") > 0)
+        for k in group_by:
+            both = both & F.col(k).isNotNull()
     failures = (
-        F.when(F.col("count_model") > F.col("count_compare"), F.col("count_model") - F.col("count_compare"))
+        F.when(~both, F.lit(0))
+        .when(F.col("count_model") > F.col("count_compare"), F.col("count_model") - F.col("count_compare"))
         .when(F.col("count_model") == F.col("count_compare"), F.lit(1))
         .otherwise(F.lit(0))
     )
-    return joined.withColumn("failures", F.coalesce(failures, F.lit(0)).cast("bigint")).filter(F.col("failures") > 0)
+    return counts.withColumn("failures", failures.cast("bigint")).filter(F.col("failures") > 0)
 
 
 def cardinality_violations(a: DataFrame, column: str, b: DataFrame, field: str, value_alias: str | None = None) -> DataFrame:

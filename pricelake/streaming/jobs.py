@@ -205,14 +205,25 @@ def burst_step(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: s
     """
     state_root = f"{work_dir}/burst_state"
     is_object, fields = decode_json(F.col("payload"), TICKER_ONLY)
-    rows = batch.select(
-        "topic",
-        F.col("arrival_ts").alias("ts"),
-        F.when(is_object, fields[0]).alias("ticker"),
-        F.lit(1).cast("long").alias("weight"),
-        F.when(is_object, 1).otherwise(0).cast("long").alias("dec"),
-        F.lit(None).cast("timestamp_ntz").alias("start_override"),
-        F.lit(None).cast("long").alias("cum_before"),
+    # Copies of one arrival (same topic, time and ticker) collapse map-side into one weighted row.
+    rows = (
+        batch.select(
+            "topic",
+            F.col("arrival_ts").alias("ts"),
+            F.when(is_object, fields[0]).alias("ticker"),
+            F.when(is_object, 1).otherwise(0).cast("long").alias("_dec1"),
+        )
+        .groupBy("topic", "ts", "ticker")
+        .agg(F.count(F.lit(1)).alias("weight"), F.sum("_dec1").alias("dec"))
+        .select(
+            "topic",
+            "ts",
+            "ticker",
+            "weight",
+            "dec",
+            F.lit(None).cast("timestamp_ntz").alias("start_override"),
+            F.lit(None).cast("long").alias("cum_before"),
+        )
     )
     state = _latest_state(spark, state_root, batch_id)
     if state is not None:

@@ -231,6 +231,9 @@ def test_rowcount_comparisons(spark):
     assert q.equal_rowcount_violations(a, a).count() == 0
     assert rows(q.equal_rowcount_violations(a, b, ["field"]), "field", "difference") == [(1, 1)]
     assert rows(q.equal_rowcount_violations(a, b, ["field"], strict=True), "field", "difference") == [(1, 1), (3, 1)]
+    with_null = a.unionByName(spark.createDataFrame([(None,)], "field int"))
+    assert rows(q.equal_rowcount_violations(with_null, b, ["field"]), "field", "difference") == [(1, 1)]
+    assert rows(q.equal_rowcount_violations(with_null, b, ["field"], strict=True), "field", "difference") == [(1, 1), (3, 1), (None, 1)]
     small = spark.createDataFrame([(1,)] * 3, "field int")
     big = spark.createDataFrame([(1,)] * 4, "field int")
     assert q.fewer_rows_violations(small, big).count() == 0
