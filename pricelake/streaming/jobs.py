@@ -17,6 +17,8 @@ emitted.
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -199,8 +201,11 @@ def _latest_state(spark: SparkSession, state_root: str, before_batch: int) -> Da
 def burst_step(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str, gap_seconds: float) -> DataFrame:
     """Sessionise one micro-batch together with the carried open bursts.
 
-    Writes the bursts closed by this batch and the new state; returns the
-    closed bursts (topic, burst_start, burst_end, messages, tickers,
+    The state of a topic is either its open burst (start, end, counts and
+    one row per distinct ticker) or, after an idle close, a single row with
+    no burst that only carries the running count of decoded rows.  Writes
+    the bursts closed by this batch and the new state; returns the closed
+    bursts (topic, burst_start, burst_end, messages, tickers,
     rows_appended) read back from their folder.
     """
     state_root = f"{work_dir}/burst_state"
@@ -215,40 +220,30 @@ def burst_step(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: s
         )
         .groupBy("topic", "ts", "ticker")
         .agg(F.count(F.lit(1)).alias("weight"), F.sum("_dec1").alias("dec"))
-        .select(
+        .select("topic", "ts", "ticker", "weight", "dec", F.lit(None).cast("timestamp_ntz").alias("start_override"))
+    )
+    state = _latest_state(spark, state_root, batch_id)
+    if state is None:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+    open_state = state.filter(F.col("burst_end").isNotNull())
+    carried = state.groupBy(F.col("topic").alias("_c_topic")).agg(F.max("cum_decoded").alias("_carried"))
+    heads = open_state.groupBy("topic").agg(
+        F.first("burst_start").alias("start_override"),
+        F.first("burst_end").alias("ts"),
+        F.first("messages").alias("weight"),
+        F.first("decoded").alias("dec"),
+    )
+    pseudo = heads.select("topic", "ts", F.lit(None).cast("string").alias("ticker"), "weight", "dec", "start_override").unionByName(
+        open_state.filter(F.col("ticker").isNotNull()).select(
             "topic",
-            "ts",
+            F.col("burst_end").alias("ts"),
             "ticker",
-            "weight",
-            "dec",
+            F.lit(0).cast("long").alias("weight"),
+            F.lit(0).cast("long").alias("dec"),
             F.lit(None).cast("timestamp_ntz").alias("start_override"),
-            F.lit(None).cast("long").alias("cum_before"),
         )
     )
-    state = _latest_state(spark, state_root, batch_id)
-    if state is not None:
-        heads = state.groupBy("topic").agg(
-            F.first("burst_start").alias("start_override"),
-            F.first("burst_end").alias("ts"),
-            F.first("messages").alias("weight"),
-            F.first("decoded").alias("dec"),
-            F.first("cum_decoded").alias("cum_before"),
-        )
-        pseudo = heads.select(
-            "topic", "ts", F.lit(None).cast("string").alias("ticker"), "weight", "dec", "start_override", "cum_before"
-        ).unionByName(
-            state.filter(F.col("ticker").isNotNull()).select(
-                "topic",
-                F.col("burst_end").alias("ts"),
-                "ticker",
-                F.lit(0).cast("long").alias("weight"),
-                F.lit(0).cast("long").alias("dec"),
-                F.lit(None).cast("timestamp_ntz").alias("start_override"),
-                F.lit(None).cast("long").alias("cum_before"),
-            )
-        )
-        rows = rows.unionByName(pseudo)
-    tagged = assign_bursts(rows, "ts", gap_seconds, ["topic"]).persist()
+    tagged = assign_bursts(rows.unionByName(pseudo), "ts", gap_seconds, ["topic"]).persist()
     try:
         bursts = tagged.groupBy("topic", "burst_id").agg(
             F.min(F.coalesce("start_override", "ts")).alias("burst_start"),
@@ -256,14 +251,14 @@ def burst_step(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: s
             F.sum("weight").alias("messages"),
             F.sum("dec").alias("decoded"),
             F.count_distinct("ticker").alias("tickers"),
-            F.max("cum_before").alias("cum_before"),
         )
+        bursts = bursts.join(F.broadcast(carried), F.col("topic") == F.col("_c_topic"), "left")
         w = Window.partitionBy("topic").orderBy("burst_start")
-        base = F.max("cum_before").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         bursts = bursts.withColumn(
             "rows_appended",
-            F.coalesce(base, F.lit(0)) + F.sum("decoded").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        ).withColumn("_is_open", F.lead(F.lit(1)).over(w).isNull())
+            F.coalesce(F.col("_carried"), F.lit(0))
+            + F.sum("decoded").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        ).withColumn("_is_open", F.lead(F.lit(1)).over(w).isNull()).drop("_c_topic", "_carried")
         bursts.write.mode("overwrite").parquet(f"{work_dir}/_scratch_bursts/batch_id={batch_id}")
         bursts = spark.read.parquet(f"{work_dir}/_scratch_bursts/batch_id={batch_id}")
         closed = bursts.filter(~F.col("_is_open")).select(*[f.name for f in BURST_SCHEMA.fields])
@@ -279,33 +274,65 @@ def burst_step(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: s
             "messages",
             "decoded",
             (F.col("rows_appended") - F.col("decoded")).alias("cum_decoded"),
-        )
-        with_tickers = new_state.join(open_tickers, "topic", "left")
-        with_tickers.select(*[f.name for f in STATE_SCHEMA.fields]).write.mode("overwrite").parquet(
-            _batch_dir(state_root, batch_id)
-        )
+        ).join(open_tickers, "topic", "left")
+        # Topics idle-closed earlier and without rows in this batch keep their carried count.
+        untouched = state.filter(F.col("burst_end").isNull()).join(open_bursts.select("topic"), "topic", "left_anti")
+        new_state.select(*[f.name for f in STATE_SCHEMA.fields]).unionByName(
+            untouched.select(*[f.name for f in STATE_SCHEMA.fields])
+        ).write.mode("overwrite").parquet(_batch_dir(state_root, batch_id))
     finally:
         tagged.unpersist()
     return spark.read.schema(BURST_SCHEMA).parquet(_batch_dir(f"{work_dir}/bursts", batch_id))
 
 
-def flush_open_bursts(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """At stream end: emit each topic's open burst (once; replays overwrite the same folder)."""
+def _latest_state_id(spark: SparkSession, state_root: str) -> int | None:
+    ids = [int(n.split("=", 1)[1]) for n in list_children(spark, state_root) if n.startswith("batch_id=")]
+    return max(ids) if ids else None
+
+
+def flush_open_bursts(spark: SparkSession, work_dir: str, tag: str = "final") -> DataFrame | None:
+    """Emit each topic's open burst from the latest state into ``bursts/batch_id=<tag>``.
+
+    Used when the stream ends and by the idle timer; a replay writes the
+    same folder again, so a burst is emitted once.  Returns None when no
+    burst is open.
+    """
     state = _latest_state(spark, f"{work_dir}/burst_state", 1 << 62)
     if state is None:
         return None
-    final = state.groupBy("topic").agg(
+    open_state = state.filter(F.col("burst_end").isNotNull())
+    if open_state.isEmpty():
+        return None
+    final = open_state.groupBy("topic").agg(
         F.first("burst_start").alias("burst_start"),
         F.first("burst_end").alias("burst_end"),
         F.first("messages").alias("messages"),
         F.count_distinct("ticker").alias("tickers"),
         (F.first("cum_decoded") + F.first("decoded")).alias("rows_appended"),
     )
-    path = f"{work_dir}/bursts/batch_id=final"
+    path = f"{work_dir}/bursts/batch_id={tag}"
     final.select(*[f.name for f in BURST_SCHEMA.fields]).write.mode("overwrite").parquet(path)
     return spark.read.schema(BURST_SCHEMA).parquet(path)
 
 
+def close_open_bursts(spark: SparkSession, work_dir: str) -> None:
+    """Replace the latest state by one that has no open burst but keeps the running counts.
+
+    Called after an idle flush, so the next message starts a new burst.
+    """
+    state_root = f"{work_dir}/burst_state"
+    bid = _latest_state_id(spark, state_root)
+    if bid is None:
+        return
+    state = spark.read.schema(STATE_SCHEMA).parquet(_batch_dir(state_root, bid))
+    closed = state.groupBy("topic").agg(
+        (F.coalesce(F.first("cum_decoded"), F.lit(0)) + F.coalesce(F.first("decoded"), F.lit(0))).alias("cum_decoded")
+    ).collect()
+    # One small row per topic, collected before the state folder is rewritten.
+    rows = [(r["topic"], None, None, 0, 0, int(r["cum_decoded"]), None) for r in closed]
+    spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(_batch_dir(state_root, bid))
+
+
 def read_bursts(spark: SparkSession, work_dir: str) -> DataFrame:
     root = f"{work_dir}/bursts"
     if not has_data_files(spark, root):
@@ -392,6 +419,71 @@ def run_refresh_on_quiet(
         _refresh_for(spark, final, data_dir, work_dir, "final")
 
 
+def run_refresh_on_quiet_continuous(
+    spark: SparkSession,
+    source: StreamSource,
+    data_dir: str,
+    work_dir: str,
+    gap_seconds: float = QUIET_GAP_SECONDS,
+    idle_seconds: float | None = None,
+    trigger_interval: str = "1 second",
+    poll_seconds: float = 1.0,
+    stop_event: threading.Event | None = None,
+    max_seconds: float | None = None,
+) -> None:
+    """Run the tick stream continuously and refresh the models when the feed goes quiet.
+
+    Bursts that later messages close are handled per micro-batch as in
+    :func:`run_refresh_on_quiet`.  In addition, a timer on the driver
+    closes the open burst once no new data has arrived for ``idle_seconds``
+    of wall-clock time (default: the burst gap), emits it, runs the refresh
+    once and re-arms on the next message.  The timer and the batch handler
+    share a lock, so a close never interleaves with a micro-batch; only
+    control decisions, not rows, pass through the driver.  Runs until
+    ``stop_event`` is set, ``max_seconds`` pass, or the query fails.
+    """
+    idle = gap_seconds if idle_seconds is None else idle_seconds
+    lock = threading.Lock()
+    status: dict = {"last_data": None, "last_batch": None, "closed_for": None}
+
+    def handler(df: DataFrame, batch_id: int) -> None:
+        with lock:
+            refresh_step(spark, df, batch_id, data_dir, work_dir, gap_seconds)
+            status["last_data"] = time.monotonic()
+            status["last_batch"] = batch_id
+
+    stream = source.read(spark, [schemas.TICK_TOPIC])
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", f"{work_dir}/checkpoints/refresh_on_quiet")
+        .trigger(processingTime=trigger_interval)
+        .start()
+    )
+    started = time.monotonic()
+    try:
+        while query.isActive:
+            if stop_event is not None and stop_event.is_set():
+                break
+            if max_seconds is not None and time.monotonic() - started > max_seconds:
+                break
+            time.sleep(poll_seconds)
+            with lock:
+                bid = status["last_batch"]
+                quiet = status["last_data"] is not None and time.monotonic() - status["last_data"] > idle
+                if bid is not None and quiet and status["closed_for"] != bid:
+                    tag = f"idle-{bid}"
+                    final = flush_open_bursts(spark, work_dir, tag)
+                    if final is not None:
+                        _refresh_for(spark, final, data_dir, work_dir, tag)
+                    close_open_bursts(spark, work_dir)
+                    status["closed_for"] = bid
+        failure = query.exception()
+        if failure is not None:
+            raise RuntimeError(f"tick stream failed: {failure}")
+    finally:
+        query.stop()
+
+
 def refresh_log(spark: SparkSession, work_dir: str) -> DataFrame:
     root = f"{work_dir}/refresh_log"
     if not has_data_files(spark, root):

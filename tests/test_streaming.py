@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import time
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -113,3 +116,51 @@ def test_raw_row_stream_load_inserts_only_new_keys(spark, sf_small, source_dir,
             best[key] = (rank, (kind, ts_, country, d["name"], d["ticker"], d["price"]))
     expected = stored + [v[1] for v in best.values()]
     assert_same_rows(got, (["type", "timestamp", "country", "name", "ticker", "price"], expected))
+
+
+def wait_for(predicate, timeout: float = 120.0, step: float = 0.5) -> bool:
+    end = time.monotonic() + timeout
+    while time.monotonic() < end:
+        if predicate():
+            return True
+        time.sleep(step)
+    return False
+
+
+def test_continuous_refresh_fires_after_wall_clock_silence(spark, sf_small, source_dir, work_dir):
+    table = pq.read_table(f"{sf_small}/tick_messages.parquet").sort_by("arrival_ts")
+    ticks_only = table.filter(pc.equal(table["topic"], "market.ticks"))
+    times = ticks_only["arrival_ts"].to_pylist()
+    middle = len(times) // 2
+    cut = next(i for i in range(middle, len(times)) if (times[i] - times[i - 1]).total_seconds() > 60)
+    first = table.filter(pc.less(table["arrival_ts"], pa.scalar(times[cut], type=table["arrival_ts"].type)))
+    second = table.filter(pc.greater_equal(table["arrival_ts"], pa.scalar(times[cut], type=table["arrival_ts"].type)))
+
+    def idle_logs():
+        root = os.path.join(work_dir, "refresh_log")
+        return sorted(n for n in os.listdir(root) if n.startswith("batch_id=idle-")) if os.path.isdir(root) else []
+
+    stop = threading.Event()
+    source = jobs.StreamSource(path=source_dir)
+    runner = threading.Thread(
+        target=jobs.run_refresh_on_quiet_continuous,
+        kwargs=dict(spark=spark, source=source, data_dir=sf_small, work_dir=work_dir, idle_seconds=2.0,
+                    trigger_interval="500 milliseconds", poll_seconds=0.5, stop_event=stop, max_seconds=300),
+    )
+    runner.start()
+    try:
+        land(source_dir, [first], 0)
+        assert wait_for(lambda: len(idle_logs()) == 1)
+        land(source_dir, [second], 1)
+        assert wait_for(lambda: len(idle_logs()) == 2)
+    finally:
+        stop.set()
+        runner.join(timeout=120)
+    got = jobs.read_bursts(spark, work_dir).select("topic", "burst_start", "burst_end", "messages", "tickers")
+    assert_same_rows(spark_rows(got), spark_rows(ticks.quiet_periods(spark, sf_small)))
+    msgs = [m for m in brute.load(sf_small, "tick_messages") if m["topic"] == "market.ticks"]
+    expected, cum = [], 0
+    for b in brute.bursts(msgs):
+        cum += b[4]
+        expected.append((b[1], cum, True))
+    assert_same_rows(spark_rows(jobs.refresh_log(spark, work_dir)), (["burst_end", "rows_appended", "refreshed"], expected))
