@@ -118,3 +118,48 @@ def analytics_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for f in frames[1:]:
         result = result.unionByName(f)
     return result.select(*ANALYTICS_COLUMNS)
+
+
+def max_drawdown_frame(analytics: DataFrame) -> DataFrame:
+    """Per series: the worst drawdown, its peak and trough times, and the recovery time.
+
+    ``max_drawdown`` is the most negative drawdown (earliest trough on ties);
+    ``peak_timestamp`` is the last bar at or before the trough whose close
+    set the running peak; ``recovery_timestamp`` is the first later bar whose
+    close is back at or above that peak (NULL when it never recovers).
+    Series without a drawdown value have no row.  The window pass and both
+    aggregations share the (type, ticker) partitioning.
+    """
+    keys = ["type", "ticker"]
+    running = ts.running_frame(keys)
+    marked = analytics.withColumn("_peak", F.max("close").over(running)).withColumn(
+        "_peak_ts", F.last(F.when(F.col("close") == F.col("_peak"), F.col("timestamp")), ignorenulls=True).over(running)
+    )
+    trough = (
+        marked.filter(F.col("drawdown").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.min_by(
+                F.struct(
+                    F.col("drawdown").alias("max_drawdown"),
+                    F.col("timestamp").alias("trough_timestamp"),
+                    F.col("_peak_ts").alias("peak_timestamp"),
+                    F.col("_peak").alias("peak_close"),
+                ),
+                F.struct("drawdown", "timestamp"),
+            ).alias("_t")
+        )
+        .select(*keys, "_t.*")
+    )
+    later = marked.join(trough, keys, "inner").filter(
+        (F.col("timestamp") > F.col("trough_timestamp")) & (F.col("close") >= F.col("peak_close"))
+    )
+    recovery = later.groupBy(*keys).agg(F.min("timestamp").alias("recovery_timestamp"))
+    return trough.join(recovery, keys, "left").select(
+        *keys, "max_drawdown", "peak_timestamp", "trough_timestamp", "recovery_timestamp"
+    )
+
+
+def max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst peak-to-trough fall of every stored ticker, with peak, trough and recovery times."""
+    return max_drawdown_frame(price_analytics(spark, data_dir))
