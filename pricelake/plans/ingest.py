@@ -115,16 +115,18 @@ def ingest(
 ) -> DataFrame:
     """Append new landed bars to the stored tables (extended in ``warehouse``) and publish.
 
-    The new rows are written to a staging folder before the append, because
-    the plan reads the tables it extends.  Each asset class is appended on
-    its own.  Returns the stored tables after the append.
+    The normalised landings are staged once and every later step reads the
+    staged copy (time bounds, new keys, messages), so the quote rows are
+    scanned and joined once.  New rows are staged too before the append,
+    because the plan reads the tables it extends.  Each asset class is
+    appended on its own.  Returns the stored tables after the append.
     """
     tables = stored_tables(data_dir, warehouse)
-    landed = landed_quotes(spark, data_dir)
-    fresh = new_rows_for(landed, stored_prices(spark, tables))
-    staging = f"{warehouse.rstrip('/')}/_staging/{new_run_dir(spark, 'ingest').rsplit('/', 1)[-1]}"
-    fresh.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    run_stage = f"{warehouse.rstrip('/')}/_staging/{new_run_dir(spark, 'ingest').rsplit('/', 1)[-1]}"
+    landed_quotes(spark, data_dir).write.mode("overwrite").parquet(f"{run_stage}/landed")
+    landed = spark.read.parquet(f"{run_stage}/landed")
+    new_rows_for(landed, stored_prices(spark, tables)).write.mode("overwrite").parquet(f"{run_stage}/new")
+    staged = spark.read.parquet(f"{run_stage}/new")
     for asset, table in tables.items():
         rows = staged.filter(F.col("type") == asset)
         if not rows.isEmpty():
