@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.operators import quality as q
 from pricelake.sources.messages import decoded_ticks
-from pricelake.sources.tables import read_prices, read_table
+from pricelake.sources.tables import ntz_literal, read_prices, read_table
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,9 @@ def check_recency(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     ``as_of`` defaults to the latest bar over both tables (one small aggregate).
     """
     prices = read_prices(spark, data_dir)
-    as_of_col = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.lit(prices.agg(F.max("timestamp")).first()[0])
+    if as_of is None:
+        as_of = prices.agg(F.max("timestamp")).first()[0]
+    as_of_col = ntz_literal(as_of)
     return q.recency_violations(prices, "timestamp", as_of_col, "DAY", days, ["type", "ticker"]).select(
         "type", "ticker", "latest", "threshold"
     )

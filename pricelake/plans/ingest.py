@@ -24,6 +24,7 @@ from pricelake.sources.tables import (
     StoredTable,
     broadcast_if_small,
     nan_to_null,
+    ntz_literal,
     read_table,
     stored_tables,
     with_type,
@@ -43,7 +44,9 @@ def stored_keys_in_range(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     keys = stored.select(*KEY)
     if bounds is None or bounds["lo"] is None:
         return keys.limit(0)
-    return keys.filter((F.col("timestamp") >= F.lit(bounds["lo"])) & (F.col("timestamp") <= F.lit(bounds["hi"])))
+    return keys.filter(
+        (F.col("timestamp") >= ntz_literal(bounds["lo"])) & (F.col("timestamp") <= ntz_literal(bounds["hi"]))
+    )
 
 
 def first_landing_per_key(candidates: DataFrame) -> DataFrame:

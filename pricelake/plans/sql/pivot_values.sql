@@ -1,4 +1,4 @@
 -- Instruments per country with a count column per asset type.
-SELECT country, sum(CASE WHEN type = 'index' THEN 1 ELSE 0 END) AS index_count,
-       sum(CASE WHEN type = 'commodity' THEN 1 ELSE 0 END) AS commodity_count
+SELECT country, count(*) FILTER (WHERE type = 'index') AS index_count,
+       count(*) FILTER (WHERE type = 'commodity') AS commodity_count
 FROM instruments GROUP BY country

@@ -14,6 +14,7 @@ it is not allowed to rewrite.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a Python ``datetime`` or ``date``.
+
+    Built from text, so neither the Python process's local zone nor the
+    session zone can shift it (a plain ``lit(datetime)`` is a zoned timestamp).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def nan_to_null(col: Column | str) -> Column:
     """Missing-value normalisation: NaN becomes NULL (Spark orders NaN above all numbers)."""
     c = F.col(col) if isinstance(col, str) else col
