@@ -22,15 +22,22 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_bar_time(col: Column, allow_date_only: bool = True) -> Column:
     """Strictly parse 'yyyy-MM-dd HH:mm:ss' (or 'yyyy-MM-dd' as midnight) to timestamp_ntz.
 
-    Any other text, an impossible date, empty or NULL gives NULL.  Parsing
-    runs in the session zone and is cast back, so wall-clock values are kept.
+    Any other text, an impossible date or time, empty or NULL gives NULL.
+    The fields are taken from the validated text and assembled without a
+    time zone, so the session zone (and its daylight-saving gaps) cannot
+    shift or reject a bar time.
     """
-    full = F.when(col.rlike(DATETIME_PATTERN), F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")))
-    parsed = full
-    if allow_date_only:
-        day = F.when(col.rlike(DATE_PATTERN), F.try_to_timestamp(col, F.lit("yyyy-MM-dd")))
-        parsed = F.coalesce(full, day)
-    return parsed.cast("timestamp_ntz")
+    full = col.rlike(DATETIME_PATTERN)
+    day_only = col.rlike(DATE_PATTERN) if allow_date_only else F.lit(False)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(col, start, length).cast("int")
+
+    hour = F.when(full, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(full, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(full, part(18, 2)).otherwise(F.lit(0))
+    built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second.cast("decimal(8,6)"))
+    return F.when((full | day_only) & (second < 60), built)
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:

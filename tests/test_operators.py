@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelake.functions import columns as fx
 from pricelake.operators import quality as q
 from pricelake.operators import reshape
+from pricelake.sources.quotes import parse_bar_time
 
 
 def order_key(row):
@@ -274,3 +275,19 @@ def test_check_suite_thresholds(spark):
     out = q.check_suite({"t": df}, checks).collect()
     assert [(r["failures"], r["should_warn"], r["should_error"]) for r in out] == [(2, True, False), (1, True, True)]
     assert not math.isnan(out[0]["failures"])
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_bar_time_parsing_is_strict_and_zone_free(spark, zone):
+    texts = ["2025-03-09 02:30:00", "2025-01-02", "2025-02-30", "2025-01-02 24:00:00", "2025-01-02 23:59:60",
+             "NaT", "", None, "Adj Close", "2025-1-02", " 2025-01-02"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r[0] for r in df.select(parse_bar_time(F.col("t"))).collect()]
+        strict = [r[0] for r in df.select(parse_bar_time(F.col("t"), allow_date_only=False)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 1, 2)] + [None] * 9
+    assert strict == [dt.datetime(2025, 3, 9, 2, 30)] + [None] * 10
