@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.operators.sessions import epoch_micros
+
 
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL (NaN is a value)."""
@@ -207,7 +209,7 @@ def sequential_violations(
     """
     keys = list(group_by)
     values = df.filter(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_copies"))
-    numeric = F.unix_micros(F.col(column).cast("timestamp")) if datepart else F.col(column)
+    numeric = epoch_micros(F.col(column)) if datepart else F.col(column)
     rows = values.withColumn("_bucket", F.floor(numeric / F.lit(bucket_width)).cast("long"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(column)
     rows = rows.withColumn("previous_value", F.lag(column).over(within))
