@@ -45,6 +45,50 @@ def ntz_literal(value) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select and cast a table's declared columns (by name, case-insensitively)."""
+    present = {c.lower(): c for c in df.columns}
+    return df.select(
+        *[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields]
+    )
+
+
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """A table registered in the session catalog (or a view), conformed to the declared schema of ``name``."""
+    return conform(spark.table(table), name)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """A database table read over JDBC, conformed to the declared schema of ``name``.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries, so a large table is read in parallel
+    instead of through one connection.  The JDBC driver must be on the
+    classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return conform(reader.load(), name)
+
+
 def nan_to_null(col: Column | str) -> Column:
     """Missing-value normalisation: NaN becomes NULL (Spark orders NaN above all numbers)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,6 +13,7 @@ from pricelake.functions import columns as fx
 from pricelake.operators import quality as q
 from pricelake.operators import reshape
 from pricelake.sources.quotes import parse_bar_time
+from pricelake.sources.tables import read_catalog_table, read_table
 
 
 def order_key(row):
@@ -291,3 +292,11 @@ def test_bar_time_parsing_is_strict_and_zone_free(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 1, 2)] + [None] * 9
     assert strict == [dt.datetime(2025, 3, 9, 2, 30)] + [None] * 10
+
+
+def test_catalog_table_is_conformed(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/index_prices.parquet").selectExpr("TICKER", "price", "name", "country", "timestamp")
+    raw.createOrReplaceTempView("landed_index_prices")
+    conformed = read_catalog_table(spark, "landed_index_prices", "index_prices")
+    assert conformed.schema == read_table(spark, sf_small, "index_prices").schema
+    assert conformed.count() == raw.count()
