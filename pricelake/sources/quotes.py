@@ -118,3 +118,55 @@ def lookback_days(stored_rows: int, backfill: bool = False) -> int:
 def ingest_window(as_of: date, stored_rows: int, backfill: bool = False) -> tuple[int, date, date]:
     days = lookback_days(stored_rows, backfill)
     return days, as_of - timedelta(days=days), as_of
+
+
+def _label(long: DataFrame, instruments: DataFrame, asset_type: str) -> DataFrame:
+    dims = instruments.filter(F.col("type") == asset_type).select(
+        F.col("ticker").alias("_dim_ticker"),
+        F.when(F.col("type") == "index", F.col("country")).alias("country"),
+        F.col("name"),
+    )
+    joined = long.join(broadcast_if_small(dims), F.col("ticker") == F.col("_dim_ticker"), "inner")
+    return joined.select(
+        F.lit(asset_type).alias("type"), "timestamp", "country", "name", "ticker", F.col("close").alias("price")
+    )
+
+
+def wide_quotes_to_long(wide: DataFrame, instruments: DataFrame, asset_type: str = "index", date_col: str = "Date") -> DataFrame:
+    """A wide download (a date column, then one close column per ticker) as long price rows.
+
+    Columns are unpivoted in one scan; missing or NaN closes and rows whose
+    date does not parse are dropped; tickers absent from the dimension (for
+    the asset class) drop out, and a ticker absent from the download simply
+    has no column.  Output: type, timestamp, country, name, ticker, price.
+    """
+    tickers = [c for c in wide.columns if c != date_col]
+    long = wide.select(
+        F.col(f"`{date_col}`").cast("string").alias("_when"),
+        *[F.col(f"`{t}`").cast("double").alias(t) for t in tickers],
+    ).unpivot(["_when"], tickers, "ticker", "close")
+    long = long.withColumn("timestamp", parse_bar_time(F.substring("_when", 1, 19)))
+    long = long.filter(F.col("close").isNotNull() & ~F.isnan("close") & F.col("timestamp").isNotNull())
+    return _label(long, instruments, asset_type)
+
+
+def stack_histories(histories: dict[str, DataFrame], instruments: DataFrame, asset_type: str = "commodity", date_col: str = "Date", close_col: str = "Close") -> DataFrame:
+    """Per-ticker histories (each a date and a close column) stacked into long price rows.
+
+    Rows without a parseable date or with a missing close are dropped, as
+    are tickers absent from the dimension.  One union, no per-ticker job.
+    """
+    parts = [
+        df.select(
+            F.lit(ticker).alias("ticker"),
+            F.col(f"`{date_col}`").cast("string").alias("_when"),
+            F.col(f"`{close_col}`").cast("double").alias("close"),
+        )
+        for ticker, df in histories.items()
+    ]
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    long = long.withColumn("timestamp", parse_bar_time(F.substring("_when", 1, 19)))
+    long = long.filter(F.col("close").isNotNull() & ~F.isnan("close") & F.col("timestamp").isNotNull())
+    return _label(long, instruments, asset_type)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelake.functions import columns as fx
 from pricelake.operators import quality as q
 from pricelake.operators import reshape
+from pricelake.sources import quotes
 from pricelake.sources.quotes import parse_bar_time
 from pricelake.sources.tables import read_catalog_table, read_table
 
@@ -300,3 +301,22 @@ def test_catalog_table_is_conformed(spark, sf_small):
     conformed = read_catalog_table(spark, "landed_index_prices", "index_prices")
     assert conformed.schema == read_table(spark, sf_small, "index_prices").schema
     assert conformed.count() == raw.count()
+
+
+def test_wide_and_stacked_downloads_become_long_rows(spark):
+    dims = spark.createDataFrame(
+        [("^AAA", "index", "Land", "Alpha", None, None), ("^BBB", "index", "Land", "Beta", None, None), ("CC=F", "commodity", None, "Gamma", None, None)],
+        "ticker string, type string, country string, name string, exchange_code string, currency string",
+    )
+    wide = spark.createDataFrame(
+        [("2025-01-02 00:00:00", 10.0, None, 7.0), ("2025-01-03", float("nan"), 20.0, 8.0), ("not a date", 1.0, 2.0, 3.0)],
+        "Date string, `^AAA` double, `^BBB` double, `^ZZZ` double",
+    )
+    long = sorted((r["ticker"], r["timestamp"], r["price"], r["name"]) for r in quotes.wide_quotes_to_long(wide, dims).collect())
+    assert long == [("^AAA", dt.datetime(2025, 1, 2), 10.0, "Alpha"), ("^BBB", dt.datetime(2025, 1, 3), 20.0, "Beta")]
+    hist = {
+        "CC=F": spark.createDataFrame([(dt.date(2025, 1, 2), 5.0), (dt.date(2025, 1, 3), None)], "Date date, Close double"),
+        "DD=F": spark.createDataFrame([(dt.date(2025, 1, 2), 6.0)], "Date date, Close double"),
+    }
+    stacked = [(r["type"], r["ticker"], r["timestamp"], r["price"], r["country"]) for r in quotes.stack_histories(hist, dims).collect()]
+    assert stacked == [("commodity", "CC=F", dt.datetime(2025, 1, 2), 5.0, None)]
