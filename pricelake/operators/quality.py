@@ -351,9 +351,11 @@ def recency_violations(df: DataFrame, field: str, as_of: Column, datepart: str,
 class RowCheck:
     """A row-level check fused into one pass over its table.
 
-    ``failing`` is true for a failing row.  ``distinct_values`` turns the
-    failure count into the number of distinct failing values of ``column``
-    (the accepted-values convention).
+    ``failing`` is true for a failing row; ``where`` restricts the check to
+    the rows it keeps.  ``distinct_values`` turns the failure count into the
+    number of distinct failing values of ``column`` (the accepted-values
+    convention).  A check warns when failures exceed ``warn_after`` and
+    errors when they exceed ``error_after``.
     """
 
     table_name: str
@@ -363,6 +365,10 @@ class RowCheck:
     distinct_values: bool = False
     warn_after: int = 0
     error_after: int = 0
+    where: Column | None = None
+
+    def failing_rows(self) -> Column:
+        return self.failing if self.where is None else (self.where & self.failing)
 
 
 def check_suite(tables: dict[str, DataFrame], checks: Sequence[RowCheck]) -> DataFrame:
@@ -383,10 +389,11 @@ def check_suite(tables: dict[str, DataFrame], checks: Sequence[RowCheck]) -> Dat
         df = tables[table_name]
         aggs = []
         for i, chk in items:
+            failing = F.coalesce(chk.failing_rows(), F.lit(False))
             if chk.distinct_values:
-                aggs.append(F.count_distinct(F.when(chk.failing, F.col(chk.column_name))).alias(f"c{i}"))
+                aggs.append(F.count_distinct(F.when(failing, F.col(chk.column_name))).alias(f"c{i}"))
             else:
-                aggs.append(F.count_if(chk.failing).alias(f"c{i}"))
+                aggs.append(F.count_if(failing).alias(f"c{i}"))
         counts = df.agg(*aggs)
         stack = ", ".join(f"{i}, c{i}" for i, _ in items)
         parts.append(counts.selectExpr(f"stack({len(items)}, {stack}) as (check_id, failures)"))

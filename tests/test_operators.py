@@ -274,8 +274,9 @@ def test_check_suite_thresholds(spark):
         q.RowCheck("t", "not_null", "v", F.col("v").isNull(), warn_after=0, error_after=5),
         q.RowCheck("t", "accepted_values", "trend", ~F.col("trend").isin("up", "down"), distinct_values=True),
     ]
+    checks.append(q.RowCheck("t", "not_null", "v", F.col("v").isNull(), where=F.col("trend") == "up"))
     out = q.check_suite({"t": df}, checks).collect()
-    assert [(r["failures"], r["should_warn"], r["should_error"]) for r in out] == [(2, True, False), (1, True, True)]
+    assert [(r["failures"], r["should_warn"], r["should_error"]) for r in out] == [(2, True, False), (1, True, True), (1, True, True)]
     assert not math.isnan(out[0]["failures"])
 
 
