@@ -69,12 +69,16 @@ def export_analytics(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     """Write per-class analytics, Sharpe ratios and correlation matrices as headed CSV.
 
     Returns the output folder of every dataset.  The analytics pass is
-    persisted once because three outputs per class read it.
+    persisted once because three outputs per class read it; the long
+    correlation table is written once (partitioned by class) and each
+    class's matrix is pivoted from that copy.
     """
     analytics = price_analytics(spark, data_dir).persist()
     try:
         sharpe = risk.sharpe_ratio(analytics)
-        corr = risk.pairwise_correlations(analytics)
+        corr_path = f"{out_dir}/_correlations"
+        risk.pairwise_correlations(analytics).write.mode("overwrite").partitionBy("type").parquet(corr_path)
+        corr = spark.read.parquet(corr_path)
         outputs: dict[str, str] = {}
         classes = [r[0] for r in analytics.select("type").distinct().collect()]
         for asset in sorted(classes):
