@@ -15,6 +15,7 @@ import pytest
 from pricelake.plans import ticks
 from pricelake.streaming import jobs
 from tests import brute
+from tests.conftest import data_root
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -51,8 +52,11 @@ def test_tick_ingest_survives_restart(spark, sf_small, source_dir, work_dir):
     assert quarantined + len(got[1]) == total
 
 
-def test_tick_ingest_registered_query_equals_batch(spark, sf_small):
-    assert_same_rows(spark_rows(jobs.tick_stream_ingest(spark, sf_small)), spark_rows(ticks.tick_stream_rows(spark, sf_small)))
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_registered_streams_equal_batch(spark, data_set):
+    data_dir = os.path.join(data_root(), data_set)
+    assert_same_rows(spark_rows(jobs.tick_stream_ingest(spark, data_dir)), spark_rows(ticks.tick_stream_rows(spark, data_dir)))
+    assert_same_rows(spark_rows(jobs.quiet_periods(spark, data_dir)), spark_rows(ticks.quiet_periods(spark, data_dir)))
 
 
 def test_quiet_periods_stream_equals_batch_across_batches(spark, sf_small, source_dir, work_dir):
