@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pricelake.operators import risk
+from pricelake.operators import timeseries as ts
 from pricelake.plans.analytics import price_analytics_frame
 from pricelake.plans.models import metrics_frame, returns_frame
 from pricelake.schemas import PRICES
@@ -123,3 +125,60 @@ def test_metrics_model_match_pandas(spark, series):
             assert same(row["rolling_avg_mo"], avg20.iloc[i])
             assert same(row["weekly_avg_return"], avg7.iloc[i])
             assert same(row["rolling_volatility_mo"], vol20.iloc[i], tol=1e-6)
+
+
+def exact_correlation(xs: list[float], ys: list[float]) -> float:
+    """Pearson correlation with exact rational sums; only the final square root is rounded."""
+    fx, fy = [Fraction(v) for v in xs], [Fraction(v) for v in ys]
+    mx, my = sum(fx) / len(fx), sum(fy) / len(fy)
+    sxy = sum((x - mx) * (y - my) for x, y in zip(fx, fy))
+    sxx = sum((x - mx) ** 2 for x in fx)
+    syy = sum((y - my) ** 2 for y in fy)
+    r2 = sxy * sxy / (sxx * syy)
+    return math.copysign(math.sqrt(float(r2)), float(sxy))
+
+
+gappy_returns = st.lists(
+    st.one_of(st.none(), st.sampled_from([-0.02, 0.0, 0.01, 0.03]), st.floats(min_value=-0.1, max_value=0.1, allow_nan=False)),
+    min_size=0,
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(columns=st.dictionaries(keys=st.sampled_from(["P", "Q", "R", "S"]), values=gappy_returns, min_size=1, max_size=4))
+def test_pairwise_correlations_match_pandas(spark, columns):
+    rows = [
+        ("index", t, DAY0 + dt.timedelta(days=i), v)
+        for t, values in columns.items()
+        for i, v in enumerate(values)
+    ]
+    tickers = sorted(t for t, values in columns.items() if values)
+    df = spark.createDataFrame(rows, "type string, ticker string, timestamp timestamp_ntz, daily_return double")
+    got = {(r["ticker_a"], r["ticker_b"]): (r["n_common"], r["correlation"]) for r in risk.pairwise_correlations(df, block_size=2).collect()}
+    assert set(got) == {(a, b) for a in tickers for b in tickers}
+    length = max((len(v) for v in columns.values()), default=0)
+    wide = pd.DataFrame({t: pd.Series([np.nan if x is None else x for x in columns[t]] + [np.nan] * (length - len(columns[t])), dtype="float64") for t in tickers})
+    for a in tickers:
+        for b in tickers:
+            both = wide[[a, b]].dropna() if a != b else wide[[a]].dropna()
+            n, c = got[(a, b)]
+            assert n == len(both)
+            xa, xb = (both[a], both[b]) if a != b else (both[a], both[a])
+            constant = len(both) < 2 or xa.nunique() < 2 or xb.nunique() < 2
+            if constant:
+                assert c is None, (a, b, c)
+            else:
+                assert same(c, exact_correlation(list(xa), list(xb)), tol=1e-9), (a, b, c)
+            assert got[(b, a)] == (n, c)
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.sampled_from([0.1, 0.2, 0.2, 0.3])), min_size=1, max_size=20))
+def test_last_value_percentile_matches_pandas_rank(spark, values):
+    rows = [("index", "T", DAY0 + dt.timedelta(days=i), v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "type string, ticker string, timestamp timestamp_ntz, rolling_volatility double")
+    got = ts.last_value_percentile(df, "rolling_volatility").first()["volatility_pctile"]
+    s = pd.Series([np.nan if v is None else v for v in values], dtype="float64")
+    expected = s.rank(pct=True).iloc[-1] * 100
+    assert same(got, expected, tol=1e-12), (values, got, expected)
