@@ -15,8 +15,10 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pricelake.operators import quality as q
 from pricelake.operators import risk
 from pricelake.operators import timeseries as ts
+from pricelake.operators.sessions import assign_bursts
 from pricelake.plans.analytics import price_analytics_frame
 from pricelake.plans.models import metrics_frame, returns_frame
 from pricelake.schemas import PRICES
@@ -182,3 +184,35 @@ def test_last_value_percentile_matches_pandas_rank(spark, values):
     s = pd.Series([np.nan if v is None else v for v in values], dtype="float64")
     expected = s.rank(pct=True).iloc[-1] * 100
     assert same(got, expected, tol=1e-12), (values, got, expected)
+
+
+arrival_offsets = st.lists(st.integers(min_value=0, max_value=200), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(offsets=arrival_offsets, bucket=st.sampled_from([7, 15, 60, 3600]))
+def test_bursts_match_a_sequential_scan(spark, offsets, bucket):
+    times = [DAY0 + dt.timedelta(seconds=s) for s in offsets]
+    df = spark.createDataFrame([("t", ts_) for ts_ in times], "topic string, ts timestamp_ntz")
+    got = assign_bursts(df, "ts", 15, ["topic"], bucket).groupBy("burst_id").agg({"ts": "min", "*": "count"}).collect()
+    got = sorted((r["min(ts)"], r["count(1)"]) for r in got)
+    expected, start, count, last = [], None, 0, None
+    for ts_ in sorted(times):
+        if last is not None and (ts_ - last).total_seconds() > 15:
+            expected.append((start, count))
+            start, count = None, 0
+        start = start or ts_
+        count += 1
+        last = ts_
+    expected.append((start, count))
+    assert got == expected
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(min_value=0, max_value=60), min_size=1, max_size=40), width=st.sampled_from([1, 3, 8, 1 << 20]))
+def test_sequential_check_matches_a_sorted_scan(spark, values, width):
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v long")
+    got = sorted((r["v"], r["previous_value"]) for r in q.sequential_violations(df, "v", 1, ["g"], bucket_width=width).collect())
+    ordered = sorted(values)
+    expected = sorted((cur, prev) for prev, cur in zip(ordered, ordered[1:]) if cur != prev + 1)
+    assert got == expected
