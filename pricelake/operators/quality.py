@@ -155,14 +155,19 @@ def exclusive_range_violations(
     partition_by: Sequence[str] = (),
     gaps: str = "allowed",
     zero_length_range_allowed: bool = False,
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Ranges that are inverted, zero-length (unless allowed), NULL-bounded, or that
     overlap / gap the next range in (lower, upper) order within the partition.
 
     ``gaps``: 'allowed' needs upper <= next lower, 'not_allowed' needs
     upper = next lower, 'required' needs upper < next lower.
+    ``tie_breakers`` order ranges with equal bounds, so which of them is
+    reported does not depend on how the rows happened to be sorted.
     """
-    w = Window.partitionBy(*partition_by).orderBy(F.col(lower).asc_nulls_last(), F.col(upper).asc_nulls_last())
+    w = Window.partitionBy(*partition_by).orderBy(
+        F.col(lower).asc_nulls_last(), F.col(upper).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_breakers]
+    )
     df = df.withColumn("next_lower_bound", F.lead(lower).over(w)).withColumn(
         "_is_last", F.lead(F.lit(1)).over(w).isNull()
     )

@@ -106,7 +106,9 @@ def name_periods(prices: DataFrame) -> DataFrame:
 def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping or zero-length name periods of a stored ticker."""
     periods = name_periods(read_prices(spark, data_dir))
-    return q.exclusive_range_violations(periods, "lower_bound", "upper_bound", ["ticker"], "allowed", False).select(
+    return q.exclusive_range_violations(
+        periods, "lower_bound", "upper_bound", ["ticker"], "allowed", False, tie_breakers=["name"]
+    ).select(
         "ticker", "name", "lower_bound", "upper_bound", "next_lower_bound"
     )
 

@@ -7,7 +7,7 @@ WITH p AS (
 ), w AS (
     SELECT *, lead(lower_bound) OVER o AS next_lower_bound, row_number() OVER o = count(*) OVER (PARTITION BY ticker) AS is_last
     FROM ranges
-    WINDOW o AS (PARTITION BY ticker ORDER BY lower_bound NULLS LAST, upper_bound NULLS LAST)
+    WINDOW o AS (PARTITION BY ticker ORDER BY lower_bound NULLS LAST, upper_bound NULLS LAST, name NULLS LAST)
 )
 SELECT ticker, name, lower_bound, upper_bound, next_lower_bound FROM w
 WHERE lower_bound IS NULL OR upper_bound IS NULL OR lower_bound >= upper_bound

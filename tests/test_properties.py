@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from pricelake.operators import quality as q
@@ -191,6 +191,8 @@ arrival_offsets = st.lists(st.integers(min_value=0, max_value=200), min_size=1,
 
 @SETTINGS
 @given(offsets=arrival_offsets, bucket=st.sampled_from([7, 15, 60, 3600]))
+@example(offsets=[152, 152, 188, 81], bucket=7)
+@example(offsets=[168, 168, 53, 133, 124], bucket=60)
 def test_bursts_match_a_sequential_scan(spark, offsets, bucket):
     times = [DAY0 + dt.timedelta(seconds=s) for s in offsets]
     df = spark.createDataFrame([("t", ts_) for ts_ in times], "topic string, ts timestamp_ntz")
