@@ -8,7 +8,8 @@ Decoding is JVM-side JSON parsing with declared schemas:
 * Fields come from a typed parse with partial results: an absent or null
   field, or a field of another JSON type, gives NULL; extra fields are
   ignored; integers become doubles; NaN becomes NULL.
-* Text fields must be JSON strings: a number where text is expected is NULL.
+* Text fields must be JSON strings (checked on a variant parse of the
+  field): a number or an object where text is expected is NULL.
 
 Sinks write ``(topic, key, value)`` messages to Kafka when a broker is
 configured, else to a folder; a missing broker never stops the job.
@@ -30,11 +31,6 @@ from pricelake.sources.quotes import parse_bar_time
 log = logging.getLogger(__name__)
 
 
-def _string_field_is_text(payload: Column, field: str) -> Column:
-    # The value token after "field": must open a JSON string.
-    return payload.rlike(r'"' + field + r'"\s*:\s*"')
-
-
 CORRUPT_FIELD = "_corrupt_record"
 JSON_OBJECT_MAP = T.MapType(T.StringType(), T.StringType())
 
@@ -45,9 +41,14 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, list[Col
     One typed parse with partial results; the parser flags a record it
     could not fully convert.  Only flagged records (invalid JSON, non-object
     JSON, or a field of an unexpected type) get a second, map-typed parse
-    to tell a JSON object apart from anything else.
+    to tell a JSON object apart from anything else.  Text fields are parsed
+    as variants and kept only when their JSON type is a string, so a number
+    or an object where text is expected gives NULL.
     """
-    typed = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    fields_in = [
+        T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f for f in schema.fields
+    ]
+    typed = T.StructType(fields_in + [T.StructField(CORRUPT_FIELD, T.StringType())])
     parsed = F.from_json(payload, typed, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
     clean = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
     is_object = F.when(clean, F.lit(True)).otherwise(F.from_json(payload, JSON_OBJECT_MAP).isNotNull())
@@ -55,7 +56,7 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, list[Col
     for f in schema.fields:
         value = parsed.getField(f.name)
         if isinstance(f.dataType, T.StringType):
-            value = F.when(value.isNotNull() & _string_field_is_text(payload, f.name), value)
+            value = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             value = F.when(~F.isnan(value), value)
         fields.append(value.alias(f.name))

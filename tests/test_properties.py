@@ -7,6 +7,7 @@ zero-price rule and the full-window requirements are all exercised.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from fractions import Fraction
 
@@ -22,6 +23,8 @@ from pricelake.operators.sessions import assign_bursts
 from pricelake.plans.analytics import price_analytics_frame
 from pricelake.plans.models import metrics_frame, returns_frame
 from pricelake.schemas import PRICES
+from pricelake.sources.messages import decoded_ticks
+from tests import brute
 
 DAY0 = dt.datetime(2024, 1, 1)
 
@@ -218,3 +221,37 @@ def test_sequential_check_matches_a_sorted_scan(spark, values, width):
     ordered = sorted(values)
     expected = sorted((cur, prev) for prev, cur in zip(ordered, ordered[1:]) if cur != prev + 1)
     assert got == expected
+
+
+json_leaf = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-10**6, max_value=10**6),
+    st.floats(allow_infinity=False, width=64),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=8),
+)
+json_value = st.one_of(json_leaf, st.dictionaries(st.sampled_from(["ticker", "price", "x"]), json_leaf, max_size=2), st.lists(json_leaf, max_size=2))
+payload_dicts = st.dictionaries(
+    st.sampled_from(["timestamp", "ticker", "price", "daily_return", "type", "note", "meta"]), json_value, max_size=6
+)
+
+
+@SETTINGS
+@given(objects=st.lists(st.tuples(payload_dicts, st.booleans()), min_size=1, max_size=12))
+def test_tick_decoding_matches_python_json(spark, objects):
+    # Made-up payloads for the test; some are cut short to be invalid JSON.
+    payloads = [json.dumps(o)[:-2] if cut and len(o) else json.dumps(o) for o, cut in objects]
+    rows = [("market.ticks", 0, i, None, p, DAY0) for i, p in enumerate(payloads)]
+    log = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset bigint, msg_key string, payload string, arrival_ts timestamp_ntz")
+    got = {r["msg_offset"]: r for r in decoded_ticks(log).collect()}
+    for i, p in enumerate(payloads):
+        expected = brute.decode(p, brute.TICK_FIELDS)
+        if expected is None:
+            assert i not in got, p
+            continue
+        row = got[i]
+        for field, kind in brute.TICK_FIELDS.items():
+            if kind == "text":
+                assert row[field] == expected[field], (p, field, row[field])
+            else:
+                assert same(row[field], expected[field], tol=1e-15), (p, field, row[field])
