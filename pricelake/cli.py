@@ -67,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
             writer = writer.option("header", "true")
         getattr(writer, args.format)(args.out)
     else:
-        result.show(50, truncate=False)
+        print("\t".join(result.columns))
+        for row in result.toLocalIterator():
+            print("\t".join("" if v is None else str(v) for v in row))
     return 0
 
 

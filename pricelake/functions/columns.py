@@ -94,7 +94,7 @@ def url_path(col: Column | str) -> Column:
     """
     rest = _strip_schemes(_col(col), ["http://", "https://"])
     slash = F.instr(rest, "/")
-    after = F.when(slash > 0, F.substr(rest, slash + 1, F.lit(1 << 30))).when(F.instr(rest, "?") > 0, F.lit("")).otherwise(rest)
+    after = F.when(slash > 0, F.substr(rest, slash + 1)).when(F.instr(rest, "?") > 0, F.lit("")).otherwise(rest)
     return F.split_part(after, F.lit("?"), F.lit(1))
 
 
@@ -103,6 +103,6 @@ def url_parameter(col: Column | str, name: str) -> Column:
     c = _col(col)
     marker = f"{name}="
     pos = F.instr(c, marker)
-    after = F.substr(c, pos + F.lit(len(marker)), F.lit(1 << 30))
+    after = F.substr(c, pos + F.lit(len(marker)))
     value = F.split_part(after, F.lit("&"), F.lit(1))
     return F.when(pos > 0, F.nullif(value, F.lit("")))

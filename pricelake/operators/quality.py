@@ -319,6 +319,9 @@ def equality_violations(
     semantics) and NULL equals NULL.
     """
     cols = list(compare_columns) if compare_columns else [c for c in a.columns if c not in set(exclude_columns)]
+    extra = [] if compare_columns else [c for c in b.columns if c not in a.columns and c not in set(exclude_columns)]
+    if extra:
+        raise ValueError(f"columns missing from the first table: {extra}")
     missing = [c for c in cols if c not in b.columns]
     if missing:
         raise ValueError(f"columns missing from the compare model: {missing}")
@@ -328,7 +331,7 @@ def equality_violations(
         for c in cols:
             dtype = dict(df.dtypes)[c]
             if precision is not None and dtype in ("double", "float") or (precision is not None and dtype.startswith("decimal")):
-                out.append(F.round(F.col(c).cast("decimal(38,18)"), precision).alias(c))
+                out.append(F.round(F.col(c), precision).alias(c))
             else:
                 out.append(F.col(c))
         return df.select(*out)

@@ -49,16 +49,18 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, list[Col
         T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f for f in schema.fields
     ]
     typed = T.StructType(fields_in + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(payload, typed, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    parsed = F.from_json(payload, typed, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
     clean = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    is_object = F.when(clean, F.lit(True)).otherwise(F.from_json(payload, JSON_OBJECT_MAP).isNotNull())
+    # As the only element of an array, a payload with anything after its closing brace is invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    is_object = F.coalesce(alone, F.lit(False)) & F.when(clean, F.lit(True)).otherwise(F.from_json(payload, JSON_OBJECT_MAP, {"allowSingleQuotes": "false"}).isNotNull())
     fields = []
     for f in schema.fields:
         value = parsed.getField(f.name)
         if isinstance(f.dataType, T.StringType):
             value = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            value = F.when(~F.isnan(value), value)
+            value = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
         fields.append(value.alias(f.name))
     return is_object, fields
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pricelake.sources.tables import broadcast_if_small, read_table
 
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_bar_time(col: Column, allow_date_only: bool = True) -> Column:
@@ -40,6 +40,11 @@ def parse_bar_time(col: Column, allow_date_only: bool = True) -> Column:
     return F.when((full | day_only) & (second < 60), built)
 
 
+def _local_time(when: Column) -> Column:
+    """Date text without zero fractions and zone offset: a bar belongs to the day of its exchange."""
+    return F.regexp_replace(when, r"(?<=:[0-9]{2})(\.0+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z", "")
+
+
 def successful_runs(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("http_status") == 200)
 
@@ -145,7 +150,7 @@ def wide_quotes_to_long(wide: DataFrame, instruments: DataFrame, asset_type: str
         F.col(f"`{date_col}`").cast("string").alias("_when"),
         *[F.col(f"`{t}`").cast("double").alias(t) for t in tickers],
     ).unpivot(["_when"], tickers, "ticker", "close")
-    long = long.withColumn("timestamp", parse_bar_time(F.substring("_when", 1, 19)))
+    long = long.withColumn("timestamp", parse_bar_time(_local_time(F.col("_when"))))
     long = long.filter(F.col("close").isNotNull() & ~F.isnan("close") & F.col("timestamp").isNotNull())
     return _label(long, instruments, asset_type)
 
@@ -167,6 +172,6 @@ def stack_histories(histories: dict[str, DataFrame], instruments: DataFrame, ass
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
-    long = long.withColumn("timestamp", parse_bar_time(F.substring("_when", 1, 19)))
+    long = long.withColumn("timestamp", parse_bar_time(_local_time(F.col("_when"))))
     long = long.filter(F.col("close").isNotNull() & ~F.isnan("close") & F.col("timestamp").isNotNull())
     return _label(long, instruments, asset_type)

@@ -18,7 +18,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a file, or a folder holding at least one data file."""
+    """True when ``path`` is a file, or a folder holding at least one data file of a finished write."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return False
@@ -26,8 +26,8 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         return True
     it = fs.listFiles(jpath, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        inside = str(it.next().getPath())[len(str(fs.makeQualified(jpath))) :]
+        if not any(part.startswith(("_", ".")) for part in inside.split("/")):
             return True
     return False
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import threading
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -384,10 +385,14 @@ def _refresh_for(spark: SparkSession, closed: DataFrame, data_dir: str, work_dir
 
     The log folder is written only after the refresh succeeds, and a batch
     whose log exists is never refreshed again; a failed refresh is retried
-    when the batch is replayed after a restart.
+    when the batch is replayed after a restart.  Bursts that an earlier run
+    has logged, such as the one it closed when it stopped, are left out.
     """
     log_dir = _batch_dir(f"{work_dir}/refresh_log", tag)
-    if has_data_files(spark, log_dir) or closed.isEmpty():
+    if has_data_files(spark, log_dir):
+        return
+    closed = closed.join(refresh_log(spark, work_dir).select("burst_end"), "burst_end", "left_anti")
+    if closed.isEmpty():
         return
     run_refresh_models(spark, data_dir, out_dir=f"{work_dir}/models").collect()
     closed.select("burst_end", "rows_appended", F.lit(True).alias("refreshed")).write.mode("overwrite").parquet(log_dir)
@@ -416,7 +421,7 @@ def run_refresh_on_quiet(
     )
     final = flush_open_bursts(spark, work_dir)
     if final is not None:
-        _refresh_for(spark, final, data_dir, work_dir, "final")
+        _refresh_for(spark, final, data_dir, work_dir, f"final-{uuid.uuid4().hex[:12]}")
 
 
 def run_refresh_on_quiet_continuous(

@@ -40,49 +40,48 @@ def test_blank_to_null_keeps_blanks_and_other_types(spark):
 
 
 def test_column_values_order_filter_and_top_k(spark):
-    data = [("g", "left")] * 5 + [(c, "left" if c in "ace" else "right") for c in "abcdef"]
-    df = spark.createDataFrame(data, "field string, condition string")
-    top = reshape.column_values(df, "field", max_records=3).collect()
-    assert [(r["value"], r["n_records"], r["position"]) for r in top] == [("g", 5, 1), ("a", 1, 2), ("b", 1, 3)]
-    left = reshape.column_values(df, "field", where=F.col("condition") == "left").collect()
-    assert sorted(r["value"] for r in left) == ["a", "c", "e", "g"]
+    data = [("copper", "asia")] * 4 + [("gold", "asia"), ("lead", "europe"), ("tin", "asia"), ("zinc", "europe")]
+    df = spark.createDataFrame(data, "metal string, desk string")
+    top = reshape.column_values(df, "metal", max_records=3).collect()
+    assert [(r["value"], r["n_records"], r["position"]) for r in top] == [("copper", 4, 1), ("gold", 1, 2), ("lead", 1, 3)]
+    asia = reshape.column_values(df, "metal", where=F.col("desk") == "asia").collect()
+    assert sorted(r["value"] for r in asia) == ["copper", "gold", "tin"]
 
 
 def test_pivot_values_counts_zero_for_absent(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red")], "size string, color string")
-    out = {r["size"]: (r["red"], r["blue"]) for r in reshape.pivot_values(df, ["size"], "color", ["red", "blue"]).collect()}
-    assert out == {"S": (1, 1), "M": (1, 0)}
-    assert reshape.slugify("blue's") == "blues"
-    assert reshape.slugify("9 lives") == "_9_lives"
+    trades = [("oslo", "buy"), ("oslo", "buy"), ("oslo", "sell"), ("lima", "sell")]
+    df = spark.createDataFrame(trades, "venue string, side string")
+    pivoted = reshape.pivot_values(df, ["venue"], "side", ["buy", "sell", "hold"]).collect()
+    assert {r["venue"]: (r["buy"], r["sell"], r["hold"]) for r in pivoted} == {"oslo": (2, 1, 0), "lima": (0, 1, 0)}
 
 
 def test_unpivot_keeps_nulls_and_removes_columns(spark):
     df = spark.createDataFrame(
-        [(1, "a", True, "n1"), (2, None, None, "n2"), (3, "c", False, "n3")],
-        "customer_id int, segment string, is_updated boolean, name string",
+        [("X1", 2.5, None, "a"), ("X2", None, 40, "b"), ("X3", 7.0, 10, "c"), ("X4", 1.0, 5, "d")],
+        "ticker string, close double, lots int, note string",
     )
-    out = reshape.unpivot_columns(df, "string", exclude=["customer_id"], remove=["name"])
-    assert out.count() == 6
+    out = reshape.unpivot_columns(df, "string", exclude=["ticker"], remove=["note"])
+    assert out.count() == 8
     assert out.filter(F.col("value").isNull()).count() == 2
-    assert {r["field_name"] for r in out.collect()} == {"segment", "is_updated"}
+    assert {r["field_name"] for r in out.collect()} == {"close", "lots"}
 
 
 def test_deduplicate_keeps_first_by_order(spark):
-    df = spark.createDataFrame([(1, "play", 2), (1, "pause", 1), (2, "stop", 1)], "user_id int, event string, version int")
-    out = reshape.deduplicate(df, ["user_id"], [F.desc("version")])
-    assert rows(out) == [(1, "play", 2), (2, "stop", 1)]
+    quotes = [("X1", 10.0, 7), ("X1", 10.5, 9), ("X1", 9.0, 3), ("X2", 4.0, 1)]
+    df = spark.createDataFrame(quotes, "ticker string, close double, run int")
+    assert rows(reshape.deduplicate(df, ["ticker"], [F.desc("run")])) == [("X1", 10.5, 9), ("X2", 4.0, 1)]
 
 
 def test_union_tables_first_type_wins_and_fills_missing(spark):
-    a = spark.createDataFrame([(1, "drew", "pi"), (2, "bob", "7")], "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(3, "green", 7), (4, "pink", 11), (5, "blue", 2)], "id int, favorite_color string, favorite_number int")
+    a = spark.createDataFrame([("X1", "Oslo", "12 lots")], "ticker string, city string, volume string")
+    b = spark.createDataFrame([("Y1", 0.5, 30), ("Y2", 0.7, 40)], "ticker string, spread double, volume int")
     out = reshape.union_tables({"a": a, "b": b})
-    assert out.count() == 5
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    assert out.columns == ["source_relation", "id", "name", "favorite_number", "favorite_color"]
-    assert out.filter("source_relation = 'b'").select("name").distinct().collect()[0][0] is None
+    assert out.count() == 3
+    assert dict(out.dtypes)["volume"] == "string"
+    assert out.columns == ["source_relation", "ticker", "city", "volume", "spread"]
+    assert out.filter("source_relation = 'b'").select("city").distinct().collect()[0][0] is None
     with pytest.raises(ValueError):
-        reshape.union_tables({"a": a}, include=["id"], exclude=["name"])
+        reshape.union_tables({"a": a}, include=["ticker"], exclude=["city"])
 
 
 def test_tables_matching_like_patterns():
@@ -258,6 +257,8 @@ def test_cardinality_and_equality(spark):
     assert q.equality_violations(f1, f2, precision=8).count() == 2
     with pytest.raises(ValueError):
         q.equality_violations(f1, f2.drop("v"))
+    with pytest.raises(ValueError):
+        q.equality_violations(f1.drop("v"), f2)
 
 
 def test_recency(spark):

@@ -6,10 +6,13 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pricelake.operators import timeseries as ts
 from pricelake.plans import checks, columns, report, ticks
 from pricelake.plans.analytics import price_analytics
-from pricelake.operators import timeseries as ts
+from pricelake.sources.messages import decode_json
 from tests import brute
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, spark_rows
@@ -159,3 +162,22 @@ def test_volatility_percentile_approx_within_one_point(spark, data_dir):
             assert approx[key] is None, key
         else:
             assert abs(approx[key] - value) <= 1.0, (key, value, approx[key])
+
+
+def test_payloads_are_parsed_strictly(spark):
+    # Made-up payloads; None marks those that are no single JSON object.
+    cases = {
+        '{"price": 1.5}': (1.5,),
+        '{"price": "Infinity"}': (None,),
+        '{"price": "1.5"}': (None,),
+        '{"price": 1} x': None,
+        '{"price": 1}}': None,
+        '{"price": 1}{"price": 2}': None,
+        "{'price': 1}": None,
+        "[1]": None,
+        ' {"price": 1} ': (1.0,),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "payload string")
+    ok, fields = decode_json(F.col("payload"), T.StructType([T.StructField("price", T.DoubleType())]))
+    found = {r["payload"]: (r["price"],) if r["ok"] else None for r in df.select("payload", ok.alias("ok"), *fields).collect()}
+    assert found == cases
