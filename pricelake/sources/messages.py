@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 
 CORRUPT_FIELD = "_corrupt_record"
+JSON_VALUES = T.ArrayType(T.StringType())
 JSON_OBJECT_MAP = T.MapType(T.StringType(), T.StringType())
 
 
@@ -52,7 +53,7 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, list[Col
     parsed = F.from_json(payload, typed, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
     clean = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
     # As the only element of an array, a payload with anything after its closing brace is invalid.
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), JSON_VALUES)) == 1
     is_object = F.coalesce(alone, F.lit(False)) & F.when(clean, F.lit(True)).otherwise(F.from_json(payload, JSON_OBJECT_MAP, {"allowSingleQuotes": "false"}).isNotNull())
     fields = []
     for f in schema.fields:
