@@ -2,10 +2,11 @@
 
 Texts are cut where a rolling hash of the last 16 bytes has a given value, so
 equal passages in different texts yield equal chunks wherever they stand.
-Every distinct chunk is encoded once, from its first to its last white space.
-What lies outside, at the joins of two chunks, is repaired: the bytes around
-the cut are widened to the nearest white space on both sides and encoded again,
-which gives exactly the tokens of the whole text, as no token spans white space.
+A chunk that several texts share is encoded once, from its first to its last
+white space.  What lies outside, at the joins of two chunks, is repaired: the
+bytes around the cut are widened to the nearest white space on both sides and
+encoded again, which gives exactly the tokens of the whole text, as no token
+spans white space.
 
 Works with tokenizers of the ``tokenizers`` library whose splitting drops white
 space.  Edge cases: a NULL or empty text has no tokens; repeated rows are encoded
@@ -24,6 +25,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.llm.text import materialize, read_documents
 
@@ -93,76 +95,97 @@ def codec(tokenizer_json: str) -> Codec:
     return Codec(tokenizer_json)
 
 
-def text_chunks(docs: DataFrame, with_data: bool) -> DataFrame:
-    """Chunks of the texts: ``text_key``, ``place``, ``chunk`` (hash), and ``data`` compressed if asked for."""
-    columns = "text_key binary, place int, chunk binary" + ", data binary" * with_data
+def chunk_name(data: bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
+def chunks_of(data: bytes) -> Iterator[bytes]:
+    start = 0
+    for end in cut_points(data):
+        yield data[start:end]
+        start = end
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import zstandard
 
-        pack = zstandard.ZstdCompressor(level=1).compress
+def text_chunks(docs: DataFrame) -> DataFrame:
+    """The digests of the chunks of every text: ``text_key`` and ``chunk``."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, seen = [], set()
-            for key, data in zip(batch["text_key"], batch["data"]):
-                start = 0
-                for place, end in enumerate(cut_points(data)):
-                    piece = data[start:end]
-                    name, start = hashlib.blake2b(piece, digest_size=16).digest(), end
-                    if not with_data:
-                        rows.append((key, place, name))
-                    elif name not in seen:
-                        seen.add(name)
-                        rows.append((key, place, name, pack(piece)))
-            yield pd.DataFrame(rows, columns=["text_key", "place", "chunk", *["data"] * with_data])
-
-    return docs.select("text_key", F.col("text").cast("binary").alias("data")).mapInPandas(cut, columns)
+            rows = {(key, chunk_name(piece)) for key, data in zip(batch["text_key"], batch["data"]) for piece in chunks_of(data)}
+            yield pd.DataFrame(list(rows), columns=["text_key", "chunk"])
+
+    return docs.select("text_key", F.col("text").cast("binary").alias("data")).mapInPandas(cut, "text_key binary, chunk binary")
+
+
+@F.pandas_udf(T.BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """The texts in compressed form, for their way between executors."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pd.Series([pack(t.encode()) for t in texts], dtype=object)
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Encode every distinct text: ``text_key`` and ``pieces``, its encoded chunks in order.
+    """Every distinct text with what other texts share with it: ``text_key``, ``data`` and ``shared``.
 
-    ``docs`` has ``text_key`` and ``text``.  Of each chunk the executors get
-    its text once, however many texts hold it; the ids travel to each
-    distinct text.
+    ``docs`` has ``text_key`` and ``text``.  A chunk that several texts hold is
+    encoded once, beside the first of them, and its ids go to all of them in
+    ``shared``.  All other chunks stay in their text, which is encoded where it
+    lies, so each distinct text crosses the network once.
     """
     table = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("struct<head:binary,ids:binary,tail:binary>")
-    def encode(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
         unpack, pack = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor(level=1).compress
         own = codec(table.value)
-        for batch in chunks:
+        for batch in batches:
             rows = []
-            for data in map(unpack, batch):
-                found = [i for i in (data.find(b" "), data.find(b"\n")) if i >= 0]
-                if found:
-                    first, last = min(found), max(data.rfind(b" "), data.rfind(b"\n"))
-                    rows.append((data[:first], pack(own.encode(data[first:last])), data[last:]))
-                else:
-                    rows.append((data, None, None))
-            yield pd.DataFrame(rows, columns=["head", "ids", "tail"])
-
-    distinct = text_chunks(docs, True).groupBy("chunk").agg(F.min("data").alias("data"))
-    encoded = distinct.select("chunk", encode("data").alias("piece"))
-    places = text_chunks(docs, False).dropDuplicates(["text_key", "place"])
-    return (
-        places.join(encoded, "chunk")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "piece.head", "piece.ids", "piece.tail"))).alias("pieces"))
+            for text, names in zip(batch["data"], batch["names"]):
+                wanted = set(names)
+                for data in chunks_of(unpack(text)):
+                    name = chunk_name(data)
+                    if name not in wanted:
+                        continue
+                    wanted.remove(name)
+                    found = [i for i in (data.find(b" "), data.find(b"\n")) if i >= 0]
+                    if found:
+                        first, last = min(found), max(data.rfind(b" "), data.rfind(b"\n"))
+                        rows.append((name, data[:first], pack(own.encode(data[first:last])), data[last:]))
+                    else:
+                        rows.append((name, data, None, None))
+            yield pd.DataFrame(rows, columns=["chunk", "head", "ids", "tail"])
+
+    chunks = materialize(text_chunks(docs).distinct(), "bpe_codec")
+    holders = chunks.groupBy("chunk").agg(F.min("text_key").alias("first_key"), F.count("*").alias("n")).where("n > 1")
+    uses = chunks.join(holders.select("chunk"), "chunk")
+    first = holders.groupBy(F.col("first_key").alias("text_key")).agg(F.collect_list("chunk").alias("names"))
+    texts = docs.select("text_key", packed("text").alias("data")).groupBy("text_key").agg(F.min("data").alias("data"))
+    encoded = texts.join(first, "text_key").select("data", "names").mapInPandas(
+        encode, "chunk binary, head binary, ids binary, tail binary"
+    )
+    shared = uses.join(encoded, "chunk").groupBy("text_key").agg(
+        F.collect_list(F.struct("chunk", "head", "ids", "tail")).alias("shared")
     )
+    return texts.join(shared, "text_key", "left")
 
 
-def joined_ids(pieces: Sequence, own: Codec, unpack) -> np.ndarray:
-    """The ids of a whole text from its chunks, with the joins encoded anew."""
+def joined_ids(text: bytes, shared: Sequence | None, own: Codec, unpack) -> np.ndarray:
+    """The ids of a whole text: those of shared chunks as given, the rest and all joins encoded here."""
+    data = unpack(text)
+    if shared is None:
+        return np.frombuffer(own.encode(data), own.dtype)
+    known = {bytes(s["chunk"]): s for s in shared if s["ids"] is not None}
     out, open_end = [], b""
-    for piece in pieces:
-        if piece["ids"] is None:
-            open_end += piece["head"]
+    for piece in chunks_of(data):
+        found = known.get(chunk_name(piece))
+        if found is None:
+            open_end += piece
         else:
-            out += [own.encode(open_end + piece["head"]), unpack(piece["ids"])]
-            open_end = piece["tail"]
+            out += [own.encode(open_end + found["head"]), unpack(found["ids"])]
+            open_end = found["tail"]
     return np.frombuffer(b"".join([*out, own.encode(open_end)]), own.dtype)
 
 
@@ -184,38 +207,38 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", t
     table = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def ids(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         import zstandard
 
+        own, unpack = codec(table.value), zstandard.ZstdDecompressor().decompress
         for batch in texts:
-            unpack = zstandard.ZstdDecompressor().decompress
-            yield pd.Series([joined_ids(p, codec(table.value), unpack).astype(np.int32) for p in batch])
+            yield pd.Series([joined_ids(*row, own, unpack).astype(np.int32) for row in zip(*batch)], dtype=object)
 
     keyed = with_text_key(docs, text)
-    result = encode_texts(keyed, tokenizer_json).select("text_key", ids("pieces").alias("ids"))
+    result = encode_texts(keyed, tokenizer_json).select("text_key", ids("data", "shared").alias("ids"))
     return join_encoded(keyed.select("row", "text_key"), result).select("row.*", F.col("ids").alias(to))
 
 
-def text_digests(pieces: Column, spark: SparkSession, tokenizer_json: str) -> Column:
+def text_digests(data: Column, shared: Column, spark: SparkSession, tokenizer_json: str) -> Column:
     """Number of tokens, digest of the ids, and digest of the text decoded from them."""
     table = spark.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
-    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def digest(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         import zstandard
 
         own, unpack = codec(table.value), zstandard.ZstdDecompressor().decompress
         for batch in texts:
             rows = []
-            for pieces in batch:
-                found = joined_ids(pieces, own, unpack)
+            for row in zip(*batch):
+                found = joined_ids(*row, own, unpack)
                 decoded = own.decode(found).encode()
                 rows.append(
                     (len(found), hashlib.sha256(found.astype("<u4")).hexdigest(), hashlib.sha256(decoded).hexdigest())
                 )
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return digest(pieces)
+    return digest(data, shared)
 
 
 def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -224,6 +247,6 @@ def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     with open(path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     keyed = with_text_key(read_documents(spark, data_dir, "doc_id", "text"))
-    digests = text_digests(F.col("pieces"), spark, tokenizer_json).alias("digest")
+    digests = text_digests(F.col("data"), F.col("shared"), spark, tokenizer_json).alias("digest")
     result = encode_texts(keyed, tokenizer_json).select("text_key", digests).select("text_key", "digest.*")
     return join_encoded(keyed.select("row.doc_id", "text_key"), result)
