@@ -7,12 +7,10 @@ overwrite, so a batch replayed after a failure replaces its earlier,
 possibly partial, output instead of doubling it; progress is kept in the
 checkpoint folder.
 
-Burst detection keeps a small state table between micro-batches: the open
-(last) burst of each topic with its counts and its distinct tickers.  The
-next batch is sessionised together with that state, using the same
-distributed bucketed sessioniser as the batch job, so no micro-batch is
-ever funnelled into one task.  When the stream ends, the open burst is
-emitted.
+Burst detection keeps counts per topic, time slot and ticker of every
+micro-batch.  They add up to the same bursts in whatever order messages
+arrive, so late and redelivered messages count where they belong.  Bursts
+and refreshes are known by topic and start.
 """
 
 from __future__ import annotations
@@ -27,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake import schemas
-from pricelake.operators.sessions import assign_bursts
+from pricelake.operators.sessions import bursts_of, slot_bursts, slot_of
 from pricelake.plans.ingest import stored_keys_in_range
 from pricelake.plans.models import refresh_models as run_refresh_models
-from pricelake.plans.ticks import QUIET_GAP_SECONDS, TICKER_ONLY
+from pricelake.plans.ticks import QUIET_GAP_SECONDS, message_slots
 from pricelake.session import new_run_dir
-from pricelake.sources.messages import TICK_COLUMNS, decode_json, decode_raw_rows, decode_ticks
-from pricelake.sources.storage import has_data_files, is_file, list_children, parent_and_name
+from pricelake.sources.messages import TICK_COLUMNS, decode_raw_rows, decode_ticks
+from pricelake.sources.storage import has_data_files, is_file, parent_and_name
 from pricelake.sources.tables import stored_tables, table_path, with_type
 
 
@@ -163,182 +161,38 @@ def tick_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
 # Bursts across micro-batches.
 # ----------------------------------------------------------------------------
 
-STATE_SCHEMA = T.StructType(
+SLOT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
-        T.StructField("burst_start", schemas.TS),
-        T.StructField("burst_end", schemas.TS),
-        T.StructField("messages", T.LongType()),
-        T.StructField("decoded", T.LongType()),
-        T.StructField("cum_decoded", T.LongType()),
+        T.StructField("slot", T.LongType()),
         T.StructField("ticker", T.StringType()),
-    ]
-)
-
-BURST_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("burst_start", schemas.TS),
-        T.StructField("burst_end", schemas.TS),
+        T.StructField("first_ts", schemas.TS),
+        T.StructField("last_ts", schemas.TS),
         T.StructField("messages", T.LongType()),
-        T.StructField("tickers", T.LongType()),
-        T.StructField("rows_appended", T.LongType()),
+        T.StructField("decoded", T.LongType()),
     ]
 )
 
 
-def _latest_state(spark: SparkSession, state_root: str, before_batch: int) -> DataFrame | None:
-    ids = []
-    for name in list_children(spark, state_root):
-        if name.startswith("batch_id="):
-            bid = int(name.split("=", 1)[1])
-            if bid < before_batch:
-                ids.append(bid)
-    if not ids:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(_batch_dir(state_root, max(ids)))
-
-
-def burst_step(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str, gap_seconds: float) -> DataFrame:
-    """Sessionise one micro-batch together with the carried open bursts.
-
-    The state of a topic is either its open burst (start, end, counts and
-    one row per distinct ticker) or, after an idle close, a single row with
-    no burst that only carries the running count of decoded rows.  Writes
-    the bursts closed by this batch and the new state; returns the closed
-    bursts (topic, burst_start, burst_end, messages, tickers,
-    rows_appended) read back from their folder.
-    """
-    state_root = f"{work_dir}/burst_state"
-    is_object, fields = decode_json(F.col("payload"), TICKER_ONLY)
-    # Copies of one arrival (same topic, time and ticker) collapse map-side into one weighted row.
-    rows = (
-        batch.select(
-            "topic",
-            F.col("arrival_ts").alias("ts"),
-            F.when(is_object, fields[0]).alias("ticker"),
-            F.when(is_object, 1).otherwise(0).cast("long").alias("_dec1"),
-        )
-        .groupBy("topic", "ts", "ticker")
-        .agg(F.count(F.lit(1)).alias("weight"), F.sum("_dec1").alias("dec"))
-        .select("topic", "ts", "ticker", "weight", "dec", F.lit(None).cast("timestamp_ntz").alias("start_override"))
-    )
-    state = _latest_state(spark, state_root, batch_id)
-    if state is None:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    open_state = state.filter(F.col("burst_end").isNotNull())
-    carried = state.groupBy(F.col("topic").alias("_c_topic")).agg(F.max("cum_decoded").alias("_carried"))
-    heads = open_state.groupBy("topic").agg(
-        F.first("burst_start").alias("start_override"),
-        F.first("burst_end").alias("ts"),
-        F.first("messages").alias("weight"),
-        F.first("decoded").alias("dec"),
-    )
-    pseudo = heads.select("topic", "ts", F.lit(None).cast("string").alias("ticker"), "weight", "dec", "start_override").unionByName(
-        open_state.filter(F.col("ticker").isNotNull()).select(
-            "topic",
-            F.col("burst_end").alias("ts"),
-            "ticker",
-            F.lit(0).cast("long").alias("weight"),
-            F.lit(0).cast("long").alias("dec"),
-            F.lit(None).cast("timestamp_ntz").alias("start_override"),
-        )
-    )
-    tagged = assign_bursts(rows.unionByName(pseudo), "ts", gap_seconds, ["topic"]).persist()
-    try:
-        bursts = tagged.groupBy("topic", "burst_id").agg(
-            F.min(F.coalesce("start_override", "ts")).alias("burst_start"),
-            F.max("ts").alias("burst_end"),
-            F.sum("weight").alias("messages"),
-            F.sum("dec").alias("decoded"),
-            F.count_distinct("ticker").alias("tickers"),
-        )
-        bursts = bursts.join(F.broadcast(carried), F.col("topic") == F.col("_c_topic"), "left")
-        w = Window.partitionBy("topic").orderBy("burst_start")
-        bursts = bursts.withColumn(
-            "rows_appended",
-            F.coalesce(F.col("_carried"), F.lit(0))
-            + F.sum("decoded").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        ).withColumn("_is_open", F.lead(F.lit(1)).over(w).isNull()).drop("_c_topic", "_carried")
-        bursts.write.mode("overwrite").parquet(f"{work_dir}/_scratch_bursts/batch_id={batch_id}")
-        bursts = spark.read.parquet(f"{work_dir}/_scratch_bursts/batch_id={batch_id}")
-        closed = bursts.filter(~F.col("_is_open")).select(*[f.name for f in BURST_SCHEMA.fields])
-        closed.write.mode("overwrite").parquet(_batch_dir(f"{work_dir}/bursts", batch_id))
-        open_bursts = bursts.filter("_is_open")
-        open_tickers = tagged.join(
-            open_bursts.select("topic", "burst_id"), ["topic", "burst_id"], "left_semi"
-        ).select("topic", "ticker").filter(F.col("ticker").isNotNull()).distinct()
-        new_state = open_bursts.select(
-            "topic",
-            "burst_start",
-            "burst_end",
-            "messages",
-            "decoded",
-            (F.col("rows_appended") - F.col("decoded")).alias("cum_decoded"),
-        ).join(open_tickers, "topic", "left")
-        # Topics idle-closed earlier and without rows in this batch keep their carried count.
-        untouched = state.filter(F.col("burst_end").isNull()).join(open_bursts.select("topic"), "topic", "left_anti")
-        new_state.select(*[f.name for f in STATE_SCHEMA.fields]).unionByName(
-            untouched.select(*[f.name for f in STATE_SCHEMA.fields])
-        ).write.mode("overwrite").parquet(_batch_dir(state_root, batch_id))
-    finally:
-        tagged.unpersist()
-    return spark.read.schema(BURST_SCHEMA).parquet(_batch_dir(f"{work_dir}/bursts", batch_id))
+def add_slots(batch: DataFrame, batch_id: int, work_dir: str, gap_seconds: float) -> None:
+    """Write the slot counts of one micro-batch; a replayed batch replaces its own."""
+    message_slots(batch, gap_seconds).write.mode("overwrite").parquet(_batch_dir(f"{work_dir}/slots", batch_id))
 
 
-def _latest_state_id(spark: SparkSession, state_root: str) -> int | None:
-    ids = [int(n.split("=", 1)[1]) for n in list_children(spark, state_root) if n.startswith("batch_id=")]
-    return max(ids) if ids else None
+def read_slots(spark: SparkSession, work_dir: str) -> DataFrame:
+    found = _read_batches(spark, f"{work_dir}/slots", SLOT_SCHEMA)
+    return spark.createDataFrame([], SLOT_SCHEMA) if found is None else found.select(*SLOT_SCHEMA.names)
 
 
-def flush_open_bursts(spark: SparkSession, work_dir: str, tag: str = "final") -> DataFrame | None:
-    """Emit each topic's open burst from the latest state into ``bursts/batch_id=<tag>``.
-
-    Used when the stream ends and by the idle timer; a replay writes the
-    same folder again, so a burst is emitted once.  Returns None when no
-    burst is open.
-    """
-    state = _latest_state(spark, f"{work_dir}/burst_state", 1 << 62)
-    if state is None:
-        return None
-    open_state = state.filter(F.col("burst_end").isNotNull())
-    if open_state.isEmpty():
-        return None
-    final = open_state.groupBy("topic").agg(
-        F.first("burst_start").alias("burst_start"),
-        F.first("burst_end").alias("burst_end"),
-        F.first("messages").alias("messages"),
-        F.count_distinct("ticker").alias("tickers"),
-        (F.first("cum_decoded") + F.first("decoded")).alias("rows_appended"),
+def read_bursts(spark: SparkSession, work_dir: str, gap_seconds: float = QUIET_GAP_SECONDS) -> DataFrame:
+    """All bursts so far, with ``rows_appended``, the decoded messages up to their end, and ``is_last`` of their topic."""
+    in_order = Window.partitionBy("topic").orderBy("burst_start")
+    return (
+        bursts_of(read_slots(spark, work_dir), gap_seconds)
+        .withColumn("rows_appended", F.sum("decoded").over(in_order))
+        .withColumn("is_last", F.lead("burst_start").over(in_order).isNull())
+        .drop("decoded")
     )
-    path = f"{work_dir}/bursts/batch_id={tag}"
-    final.select(*[f.name for f in BURST_SCHEMA.fields]).write.mode("overwrite").parquet(path)
-    return spark.read.schema(BURST_SCHEMA).parquet(path)
-
-
-def close_open_bursts(spark: SparkSession, work_dir: str) -> None:
-    """Replace the latest state by one that has no open burst but keeps the running counts.
-
-    Called after an idle flush, so the next message starts a new burst.
-    """
-    state_root = f"{work_dir}/burst_state"
-    bid = _latest_state_id(spark, state_root)
-    if bid is None:
-        return
-    state = spark.read.schema(STATE_SCHEMA).parquet(_batch_dir(state_root, bid))
-    closed = state.groupBy("topic").agg(
-        (F.coalesce(F.first("cum_decoded"), F.lit(0)) + F.coalesce(F.first("decoded"), F.lit(0))).alias("cum_decoded")
-    ).collect()
-    # One small row per topic, collected before the state folder is rewritten.
-    rows = [(r["topic"], None, None, 0, 0, int(r["cum_decoded"]), None) for r in closed]
-    spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(_batch_dir(state_root, bid))
-
-
-def read_bursts(spark: SparkSession, work_dir: str) -> DataFrame:
-    root = f"{work_dir}/bursts"
-    if not has_data_files(spark, root):
-        return spark.createDataFrame([], BURST_SCHEMA)
-    return spark.read.schema(BURST_SCHEMA).parquet(f"{root}/batch_id=*")
 
 
 def run_quiet_periods(
@@ -347,17 +201,14 @@ def run_quiet_periods(
     work_dir: str,
     gap_seconds: float = QUIET_GAP_SECONDS,
     trigger: dict | None = None,
-    flush_at_end: bool = True,
 ) -> None:
     stream = source.read(spark, [schemas.TICK_TOPIC])
     _run(
         stream,
-        lambda df, bid: burst_step(spark, df, bid, work_dir, gap_seconds),
+        lambda df, bid: add_slots(df, bid, work_dir, gap_seconds),
         f"{work_dir}/checkpoints/quiet_periods",
         trigger,
     )
-    if flush_at_end:
-        flush_open_bursts(spark, work_dir)
 
 
 def quiet_periods(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -371,37 +222,44 @@ def quiet_periods(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 # Refresh the models when a burst ends.
 # ----------------------------------------------------------------------------
 
-REFRESH_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("burst_end", schemas.TS),
-        T.StructField("rows_appended", T.LongType()),
-        T.StructField("refreshed", T.BooleanType()),
-    ]
-)
+REFRESHED_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("burst_start", schemas.TS)])
 
 
-def _refresh_for(spark: SparkSession, closed: DataFrame, data_dir: str, work_dir: str, tag) -> None:
-    """Run the model refresh once for the bursts closed in one batch, then log them.
+def _refreshed_bursts(spark: SparkSession, work_dir: str, gap_seconds: float) -> DataFrame:
+    """Topic and present start of the bursts that had their refresh.
 
-    The log folder is written only after the refresh succeeds, and a batch
-    whose log exists is never refreshed again; a failed refresh is retried
-    when the batch is replayed after a restart.  Bursts that an earlier run
-    has logged, such as the one it closed when it stopped, are left out.
+    A late message can move the start of a burst or join two, so the noted
+    start is looked up by its slot.
     """
-    log_dir = _batch_dir(f"{work_dir}/refresh_log", tag)
-    if has_data_files(spark, log_dir):
-        return
-    closed = closed.join(refresh_log(spark, work_dir).select("burst_end"), "burst_end", "left_anti")
-    if closed.isEmpty():
+    noted = _read_batches(spark, f"{work_dir}/refreshed", REFRESHED_SCHEMA)
+    if noted is None:
+        return spark.createDataFrame([], REFRESHED_SCHEMA)
+    slots = noted.select("topic", slot_of(F.col("burst_start"), gap_seconds).alias("slot"))
+    return slot_bursts(read_slots(spark, work_dir), gap_seconds).join(slots, ["topic", "slot"]).select("topic", "burst_start").distinct()
+
+
+def refresh_ended_bursts(
+    spark: SparkSession, data_dir: str, work_dir: str, gap_seconds: float, tag, stream_ended: bool = False
+) -> None:
+    """Refresh the models if bursts have ended since the last refresh, then note those bursts.
+
+    The last burst of a topic counts as ended only when the stream has ended
+    or gone quiet.  Bursts are noted after the refresh succeeds: a failed one
+    is tried again with the next batch or start, and a noted burst never again.
+    """
+    ended = read_bursts(spark, work_dir, gap_seconds).where(F.lit(stream_ended) | ~F.col("is_last"))
+    due = ended.join(_refreshed_bursts(spark, work_dir, gap_seconds), ["topic", "burst_start"], "left_anti")
+    due = due.select("topic", "burst_start")
+    if due.isEmpty():
         return
     run_refresh_models(spark, data_dir, out_dir=f"{work_dir}/models").collect()
-    closed.select("burst_end", "rows_appended", F.lit(True).alias("refreshed")).write.mode("overwrite").parquet(log_dir)
+    due.write.parquet(_batch_dir(f"{work_dir}/refreshed", f"{tag}-{uuid.uuid4().hex[:12]}"))
 
 
 def refresh_step(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir: str, work_dir: str, gap_seconds: float) -> None:
     append_ticks(batch, batch_id, work_dir)
-    closed = burst_step(spark, batch, batch_id, work_dir, gap_seconds)
-    _refresh_for(spark, closed, data_dir, work_dir, batch_id)
+    add_slots(batch, batch_id, work_dir, gap_seconds)
+    refresh_ended_bursts(spark, data_dir, work_dir, gap_seconds, batch_id)
 
 
 def run_refresh_on_quiet(
@@ -419,9 +277,7 @@ def run_refresh_on_quiet(
         f"{work_dir}/checkpoints/refresh_on_quiet",
         trigger,
     )
-    final = flush_open_bursts(spark, work_dir)
-    if final is not None:
-        _refresh_for(spark, final, data_dir, work_dir, f"final-{uuid.uuid4().hex[:12]}")
+    refresh_ended_bursts(spark, data_dir, work_dir, gap_seconds, "final", stream_ended=True)
 
 
 def run_refresh_on_quiet_continuous(
@@ -440,22 +296,22 @@ def run_refresh_on_quiet_continuous(
 
     Bursts that later messages close are handled per micro-batch as in
     :func:`run_refresh_on_quiet`.  In addition, a timer on the driver
-    closes the open burst once no new data has arrived for ``idle_seconds``
-    of wall-clock time (default: the burst gap), emits it, runs the refresh
-    once and re-arms on the next message.  The timer and the batch handler
+    ends the last burst once no new data has arrived for ``idle_seconds``
+    of wall-clock time (default: the burst gap), runs the refresh once and
+    re-arms on the next message.  It also runs after a start, for a burst
+    that an earlier run left open.  The timer and the batch handler
     share a lock, so a close never interleaves with a micro-batch; only
     control decisions, not rows, pass through the driver.  Runs until
     ``stop_event`` is set, ``max_seconds`` pass, or the query fails.
     """
     idle = gap_seconds if idle_seconds is None else idle_seconds
     lock = threading.Lock()
-    status: dict = {"last_data": None, "last_batch": None, "closed_for": None}
+    status = {"last_data": time.monotonic(), "armed": True}
 
     def handler(df: DataFrame, batch_id: int) -> None:
         with lock:
             refresh_step(spark, df, batch_id, data_dir, work_dir, gap_seconds)
-            status["last_data"] = time.monotonic()
-            status["last_batch"] = batch_id
+            status.update(last_data=time.monotonic(), armed=True)
 
     stream = source.read(spark, [schemas.TICK_TOPIC])
     query = (
@@ -473,15 +329,9 @@ def run_refresh_on_quiet_continuous(
                 break
             time.sleep(poll_seconds)
             with lock:
-                bid = status["last_batch"]
-                quiet = status["last_data"] is not None and time.monotonic() - status["last_data"] > idle
-                if bid is not None and quiet and status["closed_for"] != bid:
-                    tag = f"idle-{bid}"
-                    final = flush_open_bursts(spark, work_dir, tag)
-                    if final is not None:
-                        _refresh_for(spark, final, data_dir, work_dir, tag)
-                    close_open_bursts(spark, work_dir)
-                    status["closed_for"] = bid
+                if status["armed"] and time.monotonic() - status["last_data"] > idle:
+                    refresh_ended_bursts(spark, data_dir, work_dir, gap_seconds, "idle", stream_ended=True)
+                    status["armed"] = False
         failure = query.exception()
         if failure is not None:
             raise RuntimeError(f"tick stream failed: {failure}")
@@ -489,11 +339,12 @@ def run_refresh_on_quiet_continuous(
         query.stop()
 
 
-def refresh_log(spark: SparkSession, work_dir: str) -> DataFrame:
-    root = f"{work_dir}/refresh_log"
-    if not has_data_files(spark, root):
-        return spark.createDataFrame([], REFRESH_LOG_SCHEMA)
-    return spark.read.schema(REFRESH_LOG_SCHEMA).parquet(f"{root}/batch_id=*").orderBy("burst_end")
+def refresh_log(spark: SparkSession, work_dir: str, gap_seconds: float = QUIET_GAP_SECONDS) -> DataFrame:
+    """One row per refreshed burst, in order: its end, the rows appended up to then, and ``refreshed``."""
+    done = read_bursts(spark, work_dir, gap_seconds).join(
+        _refreshed_bursts(spark, work_dir, gap_seconds), ["topic", "burst_start"], "left_semi"
+    )
+    return done.select("burst_end", "rows_appended", F.lit(True).alias("refreshed")).orderBy("burst_end")
 
 
 def refresh_on_quiet(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -515,34 +366,37 @@ PRICE_INCREMENT_SCHEMA = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("ticker", T.StringType()),
         T.StructField("price", T.DoubleType()),
+        T.StructField("arrival_ts", schemas.TS),
+        T.StructField("msg_offset", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
+def earliest_rows(rows: DataFrame) -> DataFrame:
+    """One row per key: the earliest arrival, then the lowest offset."""
+    first = F.min(F.struct("arrival_ts", "msg_offset", "country", "name", "price")).alias("_first")
+    return rows.groupBy("type", "timestamp", "ticker").agg(first).select("type", "timestamp", "ticker", "_first.*")
+
+
 def load_raw_rows(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir: str, work_dir: str) -> None:
-    """Append the batch's new keys; keys stored before this batch (or earlier in it) are skipped.
+    """Append the earliest row of each key in the batch that the base tables lack.
 
-    Stored keys are the base tables plus increments of *earlier* batches, so
-    a replayed batch recomputes exactly what it wrote the first time.  The
-    batch is persisted because its time bounds and its rows are both read.
+    A key can come again in later batches, even with an earlier arrival.  Rows
+    keep their arrival, and readers take the earliest of all batches, so a
+    batch never has to read what others wrote.  The batch is persisted because
+    its time bounds and its rows are both read.
     """
-    rows = decode_raw_rows(batch)
-    first = Window.partitionBy("type", "timestamp", "ticker").orderBy("arrival_ts", "msg_offset")
-    rows = rows.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).persist()
+    rows = earliest_rows(decode_raw_rows(batch)).persist()
     keys = None
     for asset, table in stored_tables(data_dir).items():
         part = with_type(table.read(spark), asset).select("type", "timestamp", "ticker")
         keys = part if keys is None else keys.unionByName(part)
-    inc_root = f"{work_dir}/increments"
-    earlier = _read_batches(spark, inc_root, PRICE_INCREMENT_SCHEMA)
-    if earlier is not None:
-        keys = keys.unionByName(earlier.filter(F.col("batch_id") < batch_id).select("type", "timestamp", "ticker"))
     # Only stored keys inside this batch's time range can clash; the bound is pushed into the scans.
     new = rows.join(stored_keys_in_range(keys, rows), ["type", "timestamp", "ticker"], "left_anti")
     try:
-        new.select("type", "timestamp", "country", "name", "ticker", "price").write.mode("overwrite").parquet(
-            _batch_dir(inc_root, batch_id)
+        new.select(*PRICE_INCREMENT_SCHEMA.names[:-1]).write.mode("overwrite").parquet(
+            _batch_dir(f"{work_dir}/increments", batch_id)
         )
     finally:
         rows.unpersist()
@@ -563,7 +417,7 @@ def stored_after_load(spark: SparkSession, data_dir: str, work_dir: str) -> Data
     base = parts[0].unionByName(parts[1])
     inc = _read_batches(spark, f"{work_dir}/increments", PRICE_INCREMENT_SCHEMA)
     if inc is not None:
-        base = base.unionByName(inc.drop("batch_id"))
+        base = base.unionByName(earliest_rows(inc).drop("arrival_ts", "msg_offset"))
     return base.select("type", "timestamp", "country", "name", "ticker", "price")
 
 

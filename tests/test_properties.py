@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from pricelake.operators import quality as q
 from pricelake.operators import risk
 from pricelake.operators import timeseries as ts
-from pricelake.operators.sessions import assign_bursts
+from pricelake.operators.sessions import bursts_of, count_slots
 from pricelake.plans.analytics import price_analytics_frame
 from pricelake.plans.models import metrics_frame, returns_frame
 from pricelake.schemas import PRICES
@@ -193,17 +193,19 @@ arrival_offsets = st.lists(st.integers(min_value=0, max_value=200), min_size=1,
 
 
 @SETTINGS
-@given(offsets=arrival_offsets, bucket=st.sampled_from([7, 15, 60, 3600]))
-@example(offsets=[152, 152, 188, 81], bucket=7)
-@example(offsets=[168, 168, 53, 133, 124], bucket=60)
-def test_bursts_match_a_sequential_scan(spark, offsets, bucket):
+@given(offsets=arrival_offsets, gap=st.sampled_from([7, 15, 60]))
+@example(offsets=[152, 152, 188, 81], gap=7)
+@example(offsets=[168, 168, 53, 133, 124], gap=15)
+def test_bursts_match_a_sequential_scan(spark, offsets, gap):
     times = [DAY0 + dt.timedelta(seconds=s) for s in offsets]
-    df = spark.createDataFrame([("t", ts_) for ts_ in times], "topic string, ts timestamp_ntz")
-    got = assign_bursts(df, "ts", 15, ["topic"], bucket).groupBy("burst_id").agg({"ts": "min", "*": "count"}).collect()
-    got = sorted((r["min(ts)"], r["count(1)"]) for r in got)
+    rows = [("t", ts_, None, True) for ts_ in times]
+    df = spark.createDataFrame(rows, "topic string, arrival_ts timestamp_ntz, ticker string, decoded boolean")
+    # The counts of two halves add up to those of the whole.
+    halves = [count_slots(df.where(F.second("arrival_ts") % 2 == k), gap) for k in (0, 1)]
+    got = sorted((r["burst_start"], r["messages"]) for r in bursts_of(halves[0].unionByName(halves[1]), gap).collect())
     expected, start, count, last = [], None, 0, None
     for ts_ in sorted(times):
-        if last is not None and (ts_ - last).total_seconds() > 15:
+        if last is not None and (ts_ - last).total_seconds() > gap:
             expected.append((start, count))
             start, count = None, 0
         start = start or ts_

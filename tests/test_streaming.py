@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 import threading
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from pricelake import schemas
 from pricelake.plans import ticks
 from pricelake.streaming import jobs
 from tests import brute
@@ -63,13 +66,53 @@ def test_quiet_periods_stream_equals_batch_across_batches(spark, sf_small, sourc
     pieces = split_log(sf_small, 5)
     source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
     land(source_dir, pieces[:3], 0)
-    jobs.run_quiet_periods(spark, source, work_dir, flush_at_end=False)
+    jobs.run_quiet_periods(spark, source, work_dir)
     land(source_dir, pieces[3:], 3)
     jobs.run_quiet_periods(spark, source, work_dir)
     got = jobs.read_bursts(spark, work_dir).select("topic", "burst_start", "burst_end", "messages", "tickers")
     assert_same_rows(spark_rows(got), spark_rows(ticks.quiet_periods(spark, sf_small)))
 
 
+def message(offset: int, second: float, ticker: str = "A", topic: str = "market.ticks", **fields) -> dict:
+    """A made-up message that arrives ``second`` seconds after nine o'clock."""
+    arrival = dt.datetime(2025, 3, 3, 9) + dt.timedelta(seconds=second)
+    payload = json.dumps({"ticker": ticker, "price": 1.0, **fields})
+    return {"topic": topic, "kafka_partition": 0, "msg_offset": offset, "arrival_ts": arrival, "msg_key": None, "payload": payload}
+
+
+def as_log(spark, messages: list[dict]) -> pa.Table:
+    return spark.createDataFrame([tuple(m[c] for c in schemas.TICK_MESSAGES.names) for m in messages], schemas.TICK_MESSAGES).toArrow()
+
+
+def test_late_and_repeated_messages_join_their_burst(spark, source_dir, work_dir):
+    source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
+    first = [message(1, 0), message(2, 10), message(3, 100), message(4, 130)]
+    # A copy of the first message, one before it, and one that joins the last two bursts.
+    second = [message(1, 0), message(5, -5, "B"), message(6, 115, "C")]
+    land(source_dir, [as_log(spark, first), as_log(spark, second)], 0)
+    jobs.run_quiet_periods(spark, source, work_dir)
+    found = [tuple(r) for r in jobs.read_bursts(spark, work_dir).orderBy("burst_start").drop("topic", "is_last").collect()]
+    nine = dt.datetime(2025, 3, 3, 9)
+    at = [nine + dt.timedelta(seconds=s) for s in (-5, 10, 100, 130)]
+    assert found == [(at[0], at[1], 4, 2, 4), (at[2], at[3], 3, 2, 7)]
+
+
+def test_refresh_once_per_burst_over_restarts(spark, sf_small, source_dir, work_dir, monkeypatch):
+    refreshes, refresh = [], jobs.run_refresh_models
+    monkeypatch.setattr(jobs, "run_refresh_models", lambda *a, **k: refreshes.append(1) or refresh(*a, **k))
+    source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
+    jobs.refresh_ended_bursts(spark, sf_small, work_dir, 15, "start", stream_ended=True)
+    assert not refreshes
+    expected = []
+    for run in range(3):
+        land(source_dir, [as_log(spark, [message(run, 100 * run)])], run)
+        for _ in range(2):
+            jobs.run_refresh_on_quiet(spark, source, sf_small, work_dir)
+        expected.append((dt.datetime(2025, 3, 3, 9) + dt.timedelta(seconds=100 * run), run + 1, True))
+        assert len(refreshes) == run + 1
+        assert [tuple(r) for r in jobs.refresh_log(spark, work_dir).collect()] == expected
+
+
 def test_refresh_on_quiet_once_per_burst(spark, sf_small, source_dir, work_dir):
     pieces = split_log(sf_small, 2)
     source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
@@ -85,6 +128,15 @@ def test_refresh_on_quiet_once_per_burst(spark, sf_small, source_dir, work_dir):
     assert spark.read.parquet(f"{work_dir}/models/metrics").count() > 0
 
 
+def test_earliest_raw_row_wins_across_batches(spark, sf_small, source_dir, work_dir):
+    source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
+    bar = {"topic": "index_data", "timestamp": "2031-01-01 00:00:00", "name": "Made up"}
+    late, early = message(2, 50, "NEW", price=2.0, **bar), message(1, 20, "NEW", price=3.0, **bar)
+    land(source_dir, [as_log(spark, [late]), as_log(spark, [early])], 0)
+    jobs.run_raw_row_stream_load(spark, source, sf_small, work_dir)
+    assert [r["price"] for r in jobs.stored_after_load(spark, sf_small, work_dir).where("ticker = 'NEW'").collect()] == [3.0]
+
+
 def test_raw_row_stream_load_inserts_only_new_keys(spark, sf_small, source_dir, work_dir):
     pieces = split_log(sf_small, 3)
     source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
@@ -141,7 +193,7 @@ def test_continuous_refresh_fires_after_wall_clock_silence(spark, sf_small, sour
     second = table.filter(pc.greater_equal(table["arrival_ts"], pa.scalar(times[cut], type=table["arrival_ts"].type)))
 
     def idle_logs():
-        root = os.path.join(work_dir, "refresh_log")
+        root = os.path.join(work_dir, "refreshed")
         return sorted(n for n in os.listdir(root) if n.startswith("batch_id=idle-")) if os.path.isdir(root) else []
 
     stop = threading.Event()
