@@ -85,8 +85,8 @@ def expression_violations(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 def not_empty_string_violations(df: DataFrame, column: str, trim_whitespace: bool = True) -> DataFrame:
     """Rows whose value is '' (after trimming by default).  NULL passes."""
-    c = F.trim(F.col(column)) if trim_whitespace else F.col(column)
-    return df.filter(c == F.lit(""))
+    c = F.col(column)
+    return df.filter(~c.rlike(r"\S") if trim_whitespace else c == F.lit(""))
 
 
 def at_least_one_violations(df: DataFrame, column: str, group_by: Sequence[str] = ()) -> DataFrame:

@@ -114,7 +114,8 @@ def json_payload(columns: list[tuple[str, Column]]) -> Column:
 
 
 def format_ts(col: Column) -> Column:
-    return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` text of a zone-free timestamp, whatever the session's zone."""
+    return F.substring(col.cast("string"), 1, 19)
 
 
 @dataclass(frozen=True)

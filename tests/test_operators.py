@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pricelake.functions import columns as fx
 from pricelake.operators import quality as q
 from pricelake.operators import reshape
-from pricelake.sources import quotes
+from pricelake.operators.sessions import epoch_micros
+from pricelake.sources import csv, quotes
+from pricelake.sources.messages import format_ts
 from pricelake.sources.quotes import parse_bar_time
 from pricelake.sources.tables import read_catalog_table, read_table
 
@@ -322,3 +324,39 @@ def test_wide_and_stacked_downloads_become_long_rows(spark):
     }
     stacked = [(r["type"], r["ticker"], r["timestamp"], r["price"], r["country"]) for r in quotes.stack_histories(hist, dims).collect()]
     assert stacked == [("commodity", "CC=F", dt.datetime(2025, 1, 2), 5.0, None)]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "America/Sao_Paulo", "UTC"])
+def test_times_do_not_depend_on_the_session_zone(spark, zone):
+    # Clocks skip 02:30 in New York on the first day, midnight in São Paulo on the second.
+    times = [dt.datetime(2025, 3, 9, 2, 30, 0, 250000), dt.datetime(2018, 11, 4), dt.datetime(1969, 12, 31, 23, 59, 59)]
+    rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = rows.select(format_ts(F.col("t")), epoch_micros(F.col("t"))).collect()
+        spines = {
+            part: [r[0] for r in reshape.date_spine(spark, part, dt.date(2018, 11, 4), end).collect()]
+            for part, end in {"day": dt.date(2018, 11, 7), "week": dt.date(2018, 11, 12), "quarter": dt.date(2019, 1, 1)}.items()
+        }
+        hours = reshape.date_spine(spark, "hour", dt.date(2018, 11, 4), dt.datetime(2018, 11, 4, 2, 30)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = dt.datetime(1970, 1, 1)
+    assert [tuple(r) for r in got] == [(f"{t:%Y-%m-%d %H:%M:%S}", (t - epoch) // dt.timedelta(microseconds=1)) for t in times]
+    assert spines["day"] == [dt.date(2018, 11, d) for d in (4, 5, 6)]
+    assert spines["week"] == [dt.date(2018, 10, 29), dt.date(2018, 11, 5)]
+    assert spines["quarter"] == [dt.date(2018, 10, 1)]
+    assert [r[0] for r in hours] == [dt.datetime(2018, 11, 4, h) for h in (0, 1)]
+
+
+def test_csv_round_trip_of_odd_text(spark, work_dir):
+    rows = [(1, "", None), (2, 'a"b,c', "x\ny"), (3, None, ""), (4, " p ", "r\r\nq"), (5, '""', "\\"), (6, 'é\\"', "'")]
+    df = spark.createDataFrame(rows, "i int, a string, b string")
+    csv.write_csv(df, f"{work_dir}/odd_text")
+    assert [tuple(r) for r in csv.read_csv(spark, f"{work_dir}/odd_text", df.schema).orderBy("i").collect()] == rows
+
+
+def test_white_space_is_empty_text(spark):
+    df = spark.createDataFrame([("",), (" \t\n",), (" a ",), (None,)], "v string")
+    assert q.not_empty_string_violations(df, "v").count() == 2
