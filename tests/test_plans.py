@@ -7,7 +7,7 @@ import re
 import pytest
 from pricelake.plans import analytics, checks, columns, ingest, models, report, tables, ticks
 from pricelake.sources import quotes
-from pricelake.sources.tables import read_prices
+from pricelake.sources.tables import read_prices, read_table
 
 
 def plan_text(df) -> str:
@@ -99,6 +99,7 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert schemas_read and all("payload" not in s for s in schemas_read)
 
 
-def test_burst_buckets_split_a_topic(spark, sf_small):
-    plan = plan_text(ticks.quiet_periods(spark, sf_small))
-    assert any("_b" in e for e in hash_exchanges(plan))
+def test_burst_slots_split_a_topic(spark, sf_small):
+    # Messages are spread by slot and ticker, never by topic alone.
+    exchanges = hash_exchanges(plan_text(ticks.message_slots(read_table(spark, sf_small, "tick_messages"))))
+    assert exchanges and all("ticker" in e for e in exchanges)

@@ -84,14 +84,15 @@ def test_quiet_periods_batch(spark, data_dir):
     )
 
 
-def test_bursts_split_across_small_buckets(spark, sf_small):
-    # Buckets much shorter than a burst force every edge case of the bucket carry.
+def test_burst_counts_add_up_over_parts(spark, sf_small):
+    # Neighbouring messages fall into different parts, so every burst is spread over all of them.
+    from pricelake.operators.sessions import bursts_of
     from pricelake.sources.tables import read_table
 
     log = read_table(spark, sf_small, "tick_messages").filter("topic = 'market.ticks'")
-    fine = ticks.bursts_frame(log, bucket_seconds=7).select("burst_start", "burst_end", "messages", "tickers")
-    coarse = ticks.bursts_frame(log, bucket_seconds=86400 * 400).select("burst_start", "burst_end", "messages", "tickers")
-    assert_same_rows(spark_rows(fine), spark_rows(coarse))
+    parts = [ticks.message_slots(log.where(f"pmod(msg_offset, 3) = {k}")) for k in range(3)]
+    added = bursts_of(parts[0].unionByName(parts[1]).unionByName(parts[2]), ticks.QUIET_GAP_SECONDS)
+    assert_same_rows(spark_rows(added.drop("decoded")), spark_rows(ticks.quiet_periods(spark, sf_small)))
 
 
 def test_daily_active_tickers_exact_when_small(spark, data_dir):
