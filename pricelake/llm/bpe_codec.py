@@ -162,7 +162,9 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     holders = chunks.groupBy("chunk").agg(F.min("text_key").alias("first_key"), F.count("*").alias("n")).where("n > 1")
     uses = chunks.join(holders.select("chunk"), "chunk")
     first = holders.groupBy(F.col("first_key").alias("text_key")).agg(F.collect_list("chunk").alias("names"))
-    texts = docs.select("text_key", packed("text").alias("data")).groupBy("text_key").agg(F.min("data").alias("data"))
+    # The filter, which an inner join would add on its side only, makes both uses of the table share one shuffle.
+    keyed = docs.where(F.col("text_key").isNotNull())
+    texts = keyed.select("text_key", packed("text").alias("data")).groupBy("text_key").agg(F.min("data").alias("data"))
     encoded = texts.join(first, "text_key").select("data", "names").mapInPandas(
         encode, "chunk binary, head binary, ids binary, tail binary"
     )
