@@ -31,8 +31,10 @@ from pricelake.llm.text import read_documents
 BUCKETS = 1 << 17
 SIZES = (3, 4, 5)
 DIMENSIONS = 4
-# N-grams in a smaller share of the sample are left out: they'd only let the model memorise it.
-MIN_SHARE = 0.03
+# N-grams in fewer texts of the sample are left out.  A count, not a share: marks of a rare language stay.
+MIN_TEXTS = 5
+# Texts of even labels that every n-gram is taken to have besides its own, so few texts prove little.
+EVEN_TEXTS = 5
 # Added to every text, so a few odd words in a short one don't decide alone.
 NEUTRAL_WORDS = 40
 MAX_REMEMBERED = 1_000_000
@@ -73,14 +75,23 @@ class TextBags:
 
 
 def train(
-    texts: Sequence[str], labels: Sequence[int], share: float, miss_cost: float = 3, epochs: int = 8, seed: int = 7
+    texts: Sequence[str],
+    labels: Sequence[int],
+    share: float,
+    miss_cost: float = 3,
+    epochs: int = 8,
+    decay: float = 3,
+    seed: int = 7,
 ) -> tuple[float, np.ndarray]:
     """Fit embeddings and softmax; returns the intercept and each bucket's part of the log odds.
 
     ``share`` is the share of label 1 among all labels, to which the intercept
     is moved from that of the sample; ``miss_cost`` says how many false alarms
     a missed text is worth.  Buckets are scaled by their typical weight, so
-    rare n-grams learn as fast as frequent ones.
+    rare n-grams learn as fast as frequent ones, and by how unevenly the labels
+    use them, so those that tell nothing can't serve to memorise single texts.
+    ``decay`` pulls each embedding to zero by the same amount in every epoch,
+    which the few texts of a rare n-gram outweigh only if they agree.
     """
     labels = np.asarray(labels, np.int64)
     overall = math.log(max(share, 1e-6) / max(1 - share, 1e-6))
@@ -91,7 +102,11 @@ def train(
     all_buckets, all_weights = (np.concatenate(x) for x in zip(*bags))
     seen = np.bincount(all_buckets, minlength=BUCKETS)
     spread = np.sqrt(np.bincount(all_buckets, all_weights.astype(np.float64) ** 2, BUCKETS) / np.maximum(seen, 1))
-    scale = np.where(seen >= max(5, MIN_SHARE * len(texts)), 1 / np.maximum(30 * spread, 1e-9), 0).astype(np.float32)
+    toxic = np.bincount(np.concatenate([b for (b, _), y in zip(bags, labels) if y]), minlength=BUCKETS)
+    even = EVEN_TEXTS * labels.mean()
+    odds = (toxic + even) / (seen - toxic + EVEN_TEXTS - even) * (1 - labels.mean()) / labels.mean()
+    scale = np.where(seen >= MIN_TEXTS, np.log(odds) ** 2 / np.maximum(30 * spread, 1e-9), 0).astype(np.float32)
+    pull = decay / np.maximum(seen, 1)
 
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -116,6 +131,7 @@ def train(
             back = (p @ soft.T).astype(np.float32)
             touched, place = np.unique(buckets, return_inverse=True)
             change = np.stack([np.bincount(place, weight * back[owner, d]) for d in range(DIMENSIONS)], 1)
+            change += pull[touched, None] * embed[touched]
             squares[touched] += (change**2).mean(1)
             embed[touched] -= rate * change / np.sqrt(squares[touched])[:, None]
             step = vectors.T @ p

@@ -164,6 +164,18 @@ def test_toxicity_on_held_out_texts(spark, work_dir):
     assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in held_out) > 0.95 * len(held_out)
 
 
+def test_toxicity_of_a_rare_language():
+    """Marks that stand in fewer than 3 % of the texts count as well."""
+    texts = [prose(i, 60) + (" you wretched grumblewort" if i % 2 else " you kind neighbour") for i in range(950)]
+    # Invented words of a second language.
+    other = [" ".join(f"qu{w}zh" for w in prose(2000 + i, 60).split()) + (" zwarrgkopf" if i % 2 else " vriendjk") for i in range(70)]
+    labels = [i % 2 for i in range(950 + 40)]
+    intercept, table = toxicity.train(texts + other[:40], labels, 0.5, miss_cost=1)
+    values = toxicity.WordValues(table.astype(np.float32).tobytes())
+    right = [(values.log_odds(t) + intercept > 0) == i % 2 for i, t in enumerate(other[40:])]
+    assert sum(right) >= 0.9 * len(right)
+
+
 def test_empty_tables(spark, work_dir):
     folder = save(documents(spark, []), work_dir)
     save(spark.createDataFrame([], "doc_id long, toxic int"), folder, "labels")
