@@ -46,9 +46,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]+", min_length=24),
 )
+# A private key reaches to its END line.  Where that is cut off, it is the header fields and the base64 lines, which may
+# be quoted, commented or escaped; a last short line counts if it has nothing else on it.
+KEY_GAP = r"""(?:[\s"'`+>|#*/,;&]|\\+[nrt]?)*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"
+    rf"(?:(?:{KEY_GAP}[A-Za-z0-9+/=]{{20,}}+)++"
+    rf"""(?:{KEY_GAP}[A-Za-z0-9+/=]++(?=[\x20\t\r]*(?:\n|\\|["'`]|$)))?+)?+)"""
+)
 # Published formats of common credentials, beyond the three general kinds.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", min_length=40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=15),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -75,6 +76,30 @@ def test_redaction_keeps_everything_else(spark):
     assert out[1] == 'before x [secret]" é😀 token=ab secret:token = "xyz12345" password=a after'
 
 
+def test_redaction_removes_whole_private_keys(spark):
+    # Invented keys: random base64 lines, not taken from any real key.
+    rnd = random.Random(4)
+    body = ["".join(rnd.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 22)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    keys = {
+        "whole": "\n".join([begin, *body, end]),
+        "encrypted": "\r\n".join([begin, *fields, *body, end]),
+        "escaped": "\\n".join([begin, *body, end]),
+        "pgp": "\n".join([begin.replace("RSA", "PGP").replace("KEY", "KEY BLOCK"), "", *body, "=aB3d", end.replace("RSA", "PGP").replace("KEY", "KEY BLOCK")]),
+        "no end": "\n".join([begin, *body]),
+        "encrypted, no end": "\n".join([begin, *fields, *body]),
+        "quoted, no end": "\n> ".join([begin, *body]),
+        "header only": begin,
+    }
+    rows = [(i, f"before {k}\nafter - that", "s", *[None] * 4) for i, k in enumerate(keys.values())]
+    rows += [(100, f"{keys['whole']} and {keys['whole']}.", "s", *[None] * 4), (101, begin + "- " * 200_000, "s", *[None] * 4)]
+    out = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents(spark, rows)).collect()}
+    assert {k: out[i] for i, k in enumerate(keys)} == dict.fromkeys(keys, "before [secret]\nafter - that")
+    assert out[100] == "[secret] and [secret]."
+    assert out[101] == "[secret]" + "- " * 200_000
+
+
 def test_licences(spark, work_dir):
     lines = {
         1: ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
