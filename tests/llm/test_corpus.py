@@ -68,6 +68,29 @@ def test_one_of_each(spark):
     assert not {6} & {r["doc_id"] for r in left}
 
 
+def test_links_hold_when_files_are_split_anew(spark, work_dir, monkeypatch):
+    """Executors that come or go change how the input is split between two passes."""
+    rows = [(i, prose(i // 2, 50), *[None] * 5) for i in range(120)]
+    documents(spark, rows).repartition(6).write.parquet(f"{work_dir}/documents.parquet")
+    write, size = jaccard_join.materialize, "spark.sql.files.maxPartitionBytes"
+
+    def write_then_split_anew(df, job):
+        out = write(df, job)
+        spark.conf.set(size, "128m")
+        return out
+
+    monkeypatch.setattr(jaccard_join, "materialize", write_then_split_anew)
+    try:
+        spark.conf.set(size, "2k")
+        found = jaccard_join.near_duplicate_documents(spark, work_dir).collect()
+        spark.conf.set(size, "2k")
+        left = jaccard_join.one_of_each(spark.read.parquet(f"{work_dir}/documents.parquet")).collect()
+    finally:
+        spark.conf.unset(size)
+    assert Counter(map(tuple, found)) == brute_components(rows)
+    assert sorted(r["doc_id"] for r in left) == list(range(0, 120, 2))
+
+
 def test_mix_reaches_targets(spark, work_dir):
     rows = [(i, prose(i, 5 + i % 40), f"s{i % 7}" if i % 3 else "s0", *[None] * 4) for i in range(600)] + odd_documents()
     rows = [r for r in rows if len(r[1] or "") < 5000]
