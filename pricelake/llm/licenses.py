@@ -22,6 +22,7 @@ import math
 import re
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,33 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "Use of this source code is governed by an MIT-style license",
     ),
+    # The grant is the same in all versions.
+    "gpl": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "This work is licensed under the GNU General Public License.",
+        "Distributed under the GNU GPL.",
+    ),
+    "gpl-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "Distributed under the GNU GPL v2.",
+    ),
     "gpl-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "Distributed under the GNU GPL v3.",
+    ),
+    "lgpl": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "This library is licensed under the GNU Lesser General Public License.",
+        "Distributed under the GNU LGPL.",
+    ),
+    "agpl": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "This work is licensed under the GNU Affero General Public License.",
+        "Distributed under the GNU AGPL.",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License.",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -53,6 +78,15 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ),
+    "cc0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "Released under CC0 1.0 Universal.",
+        "Dedicated to the public domain under CC0.",
+    ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -70,11 +104,13 @@ NOTICES = {
         "the idea of the license",
         "she lost her license and asked for permission",
         "the terms of the agreement were released in version 2.0",
+        "the song is in the public domain and was dedicated to the author",
     ),
 }
 FAMILIES = tuple(NOTICES)
 CONFIRMED = 0.6
-STEMS = r"(?i)licen[cs]|permission|redistribut|rights reserved"
+# Every notice above has one of these.
+STEMS = r"(?i)licen[cs]|permission|redistribut|rights reserved|\b[al]?gpl|\bcc0\b|\bcc[ -]by\b|neighbou?ring rights|public domain"
 NOT_A_WORD = r"[^a-z0-9.]+|\.(?![0-9])"
 
 
@@ -85,7 +121,7 @@ def notice_words(text: str) -> list[str]:
 def ngrams(words: list[str]) -> list[str]:
     """Distinct words and word pairs; single words of three letters or less are too common to tell anything."""
     pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
-    return sorted({w for w in words if len(w) > 3} | set(pairs) | ({"mit", "bsd", "gnu"} & set(words)))
+    return sorted({w for w in words if len(w) > 3} | set(pairs) | ({"mit", "bsd", "gnu", "gpl", "isc", "cc0"} & set(words)))
 
 
 def _variants(words: list[str]) -> list[list[str]]:
@@ -112,24 +148,32 @@ class LicenseModel:
 @lru_cache(maxsize=1)
 def train(steps: int = 60, rate: float = 0.5, decay: float = 1e-4) -> LicenseModel:
     """Gradient descent on four fifths of the notices' variants; the least certainty is the one that is right most often on the rest."""
-    examples = [
-        (ngrams(v), k)
+    cut = [
+        (v, k, v == whole)
         for k, family in enumerate(FAMILIES)
-        for text in NOTICES[family]
-        for v in _variants(notice_words(text))
+        for whole in map(notice_words, NOTICES[family])
+        for v in _variants(whole)
     ]
+    owners = {}
+    for v, k, _ in cut:
+        owners.setdefault(tuple(v), set()).add(k)
+    # What is left of a notice may fit another family too, such as one without its version; that teaches nothing.
+    examples = [(ngrams(v), k) for v, k, whole in cut if whole or len(owners[tuple(v)]) == 1]
     held_out, learn = examples[::5], [e for i, e in enumerate(examples) if i % 5]
-    weights = {g: [0.0] * len(FAMILIES) for grams, _ in examples for g in grams}
-    intercepts = [0.0] * len(FAMILIES)
+    place = {g: i for i, g in enumerate(dict.fromkeys(g for grams, _ in examples for g in grams))}
+    weights = np.zeros((len(place), len(FAMILIES)))
+    intercepts = np.zeros(len(FAMILIES))
     intercepts[FAMILIES.index(PROSE)] = 2.0
-    model = LicenseModel(weights, intercepts, 0.0)
+    rows = [(np.array([place[g] for g in grams]), k) for grams, k in learn]
     for step in range(steps):
         pace = rate / (1 + step / 10)
-        for grams, k in learn:
-            for j, p in enumerate(model.probabilities(grams)):
-                error = p - (j == k)
-                for g in grams:
-                    weights[g][j] -= pace * (error / math.sqrt(len(grams)) + decay * weights[g][j])
+        for own, k in rows:
+            logits = intercepts + weights[own].sum(0)
+            error = np.exp(logits - logits.max())
+            error /= error.sum()
+            error[k] -= 1
+            weights[own] -= pace * (error / math.sqrt(len(own)) + decay * weights[own])
+    model = LicenseModel({g: weights[i].tolist() for g, i in place.items()}, intercepts.tolist(), 0.0)
     judged = []
     for grams, k in held_out:
         p = model.probabilities(grams)

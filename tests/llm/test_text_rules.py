@@ -105,7 +105,18 @@ def test_licences(spark, work_dir):
         1: ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
         2: ("released under the mit license", ["mit"]),
         3: ("the idea of the license", []),
-        4: ("You may redistribute it under the terms of the GNU General Public License as published", ["gpl-3.0"]),
+        4: ("You may redistribute it under the terms of the GNU General Public License as published", ["gpl"]),
+        5: ("This work is licensed under the GNU General Public License, version 2.", ["gpl-2.0"]),
+        6: ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3.0"]),
+        7: ("Distributed under the GNU GPL v3.", ["gpl-3.0"]),
+        8: ("redistribute it and/or modify it under the terms of the GNU Lesser General Public License", ["lgpl"]),
+        9: ("redistribute it and/or modify it under the terms of the GNU Affero General Public License", ["agpl"]),
+        10: ("Permission to use, copy, modify, and distribute this software for any purpose is hereby granted", ["isc"]),
+        11: ("Permission is hereby granted, free of charge, to any person obtaining a copy", ["mit"]),
+        12: ("The photos are licensed under CC BY-SA 4.0.", ["cc-by-sa"]),
+        13: ("Licensed under CC BY 4.0.", ["cc-by"]),
+        14: ("To the extent possible under law, Ann has waived all copyright and related or neighboring rights to it", ["cc0"]),
+        15: ("an old song in the public domain", []),
     }
     rows = [(k, f"{prose(k, 30)}\n{line}\n{prose(k + 9, 30)}", *[None] * 5) for k, (line, _) in lines.items()]
     rows += [(r[0] and r[0] + 100, *r[1:]) for r in odd_documents()]
@@ -116,6 +127,11 @@ def test_licences(spark, work_dir):
     assert all(not v for k, v in families.items() if k not in lines)
 
 
+def test_licence_filter_passes_every_notice():
+    texts = [t for family, notices in licenses.NOTICES.items() if family != licenses.PROSE for t in notices]
+    assert [t for t in texts if not re.search(licenses.STEMS, t)] == []
+
+
 URLS = {
     "HTTP://www.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
     "http://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
