@@ -203,7 +203,7 @@ def join_encoded(keys: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """The documents with their token ids in a new column ``to``."""
+    """The documents with their token ids in a column ``to``, which replaces one of that name."""
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     table = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -218,7 +218,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", t
 
     keyed = with_text_key(docs, text)
     result = encode_texts(keyed, tokenizer_json).select("text_key", ids("data", "shared").alias("ids"))
-    return join_encoded(keyed.select("row", "text_key"), result).select("row.*", F.col("ids").alias(to))
+    rows = [F.col("row")[c].alias(c) for c in docs.columns if c != to]
+    return join_encoded(keyed.select("row", "text_key"), result).select(*rows, F.col("ids").alias(to))
 
 
 def text_digests(data: Column, shared: Column, spark: SparkSession, tokenizer_json: str) -> Column:

@@ -33,3 +33,13 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(spark, job)}/data"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def row_order(written: DataFrame) -> Column:
+    """A number for each row of a table read from Parquet files, ascending in the order in which it was written.
+
+    Reading spreads files over tasks in any order, so a sorted table needs it to find its order again.
+    """
+    name, row = written["_metadata.file_name"], written["_metadata.row_index"]
+    task, file = (F.regexp_extract(name, r"^part-(\d+)-.*?(?:-c(\d+))?\.", i).try_cast("long") for i in (1, 2))
+    return F.shiftleft(task, 40) + F.shiftleft(F.coalesce(file, F.lit(0)), 32) + row

@@ -46,8 +46,18 @@ def test_jaccard_join_finds_every_link(spark, work_dir, monkeypatch):
     assert Counter(map(tuple, found)) == brute_components(rows)
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 8, 9, 30, 100, 999])
-def test_linked_sets_share_a_part(size):
+def test_jaccard_join_at_lower_similarity_and_with_many_short_texts(spark):
+    base = prose(15, 40)
+    rows = [(i, edited(base, i % 14 / 40, i), *[None] * 5) for i in range(90)]
+    rows += [(100 + i, f"w{i}", *[None] * 5) for i in range(300)] + [(500 + i, f"a b c {i % 50}", *[None] * 5) for i in range(100)]
+    rows += [(700 + i, " ".join(f"k{(i + j) % 40}" for j in range(4 + i % 9)), *[None] * 5) for i in range(80)]
+    found = jaccard_join.near_duplicates(documents(spark, rows), shingle=2, percent=60)
+    assert Counter((r["id"], r["n"], r["component"]) for r in found.collect()) == brute_components(rows, 2, 60)
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+@pytest.mark.parametrize("size", [1, 2, 5, 6, 7, 8, 9, 30, 100, 999])
+def test_linked_unequal_sets_share_a_part(size, percent):
     rng = np.random.default_rng(size)
     values = np.unique(rng.integers(0, 2**63, 3 * size + 3).astype(np.uint64))
     for _ in range(20):
@@ -56,11 +66,16 @@ def test_linked_sets_share_a_part(size):
         for gone in range(size):
             b = np.concatenate([a[gone:], extra[: rng.integers(0, gone + 2)]])
             same = size - gone
-            if 100 * same >= 85 * (size + len(b) - same):
-                keys = [jaccard_join.part_keys(np.sort(s)) for s in (a, b)]
+            if 100 * same >= percent * (size + len(b) - same) and same < max(size, len(b)):
+                keys = [jaccard_join.part_keys(np.sort(s), percent) for s in (a, b)]
                 assert np.intersect1d(*keys).size
 
 
+def test_texts_too_short_for_an_unequal_partner_are_not_indexed():
+    sizes = {n: len(jaccard_join.part_keys(np.arange(n, dtype=np.uint64))) for n in range(8)}
+    assert [n for n, keys in sizes.items() if keys] == [6, 7]
+
+
 def test_one_of_each(spark):
     left = jaccard_join.one_of_each(documents(spark)).collect()
     assert len(left) < len(odd_documents())
