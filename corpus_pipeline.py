@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe_codec, jaccard_join, mixing, quality, secrets
-from pricelake.llm.text import materialize
+from pricelake.llm.text import materialize, row_order
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +37,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return bpe_codec.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.TOKENIZER_FILE))
+    """Add the token ids of every text, and its ``position``, which ascends in training order."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.TOKENIZER_FILE)
+    encoded = bpe_codec.encode_documents(docs.withColumn("position", row_order(docs)), tokenizer)
+    return encoded.repartitionByRange("position").sortWithinPartitions("position")
 
 
 STAGES = [
@@ -51,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder; ``position`` gives the training order."""
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), "corpus_pipeline")
-    return docs.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    return docs.select("position", "doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
