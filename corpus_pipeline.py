@@ -37,9 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of every text, and its ``position``, which ascends in training order."""
+    """Replace every text by its token ids and add its ``position``; rows are sorted by it, in training order."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.TOKENIZER_FILE)
-    encoded = bpe_codec.encode_documents(docs.withColumn("position", row_order(docs)), tokenizer)
+    encoded = bpe_codec.encode_documents(docs.withColumn("position", row_order(docs)), tokenizer).drop("text")
     return encoded.repartitionByRange("position").sortWithinPartitions("position")
 
 
