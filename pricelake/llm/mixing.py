@@ -104,25 +104,28 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
     keep: Sequence[str] | None = None,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """Plan the mix: per document ``row`` (the kept columns), ``size``, ``source_size``, ``target``, ``positions``.
 
     ``positions`` holds the training progress of each use of the document, and
     is empty where the mix leaves it out.  Offsets in a source's stream are
     running sums within hash buckets plus the sums of the earlier buckets, so
-    no source has to fit into one task.
+    no source has to fit into one task.  ``row_id`` may name a number for each
+    row that is the same in every read; without it the rows are first written.
     """
-    sized = materialize(
-        docs.select(
-            F.struct(*[docs[c] for c in (keep or docs.columns)]).alias("row"),
-            docs[source].alias("source"),
-            F.size(words(docs[text])).cast("long").alias("size"),
-            F.xxhash64(docs[text], *[docs[c] for c in docs.columns if c == "doc_id"]).alias("order"),
-            F.monotonically_increasing_id().alias("row_id"),
-        ),
-        "mixing",
+    sized = docs.select(
+        F.struct(*[docs[c] for c in (keep or docs.columns)]).alias("row"),
+        docs[source].alias("source"),
+        F.size(words(docs[text])).cast("long").alias("size"),
+        F.xxhash64(docs[text], *[docs[c] for c in docs.columns if c == "doc_id"]).alias("order"),
+        (F.monotonically_increasing_id() if row_id is None else row_id).alias("row_id"),
     )
+    if row_id is None:
+        sized = materialize(sized, "mixing")
     small = sized.select("row_id", "source", "size", "order", F.pmod("order", F.lit(BUCKETS)).alias("bucket"))
+    if row_id is not None:
+        small = materialize(small, "mixing")
     per_bucket = materialize(small.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")), "mixing")
     targets = source_targets(
         per_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), schedules, max_repeats
@@ -152,8 +155,8 @@ def mix_sources(
     positions = F.when(
         F.col("size") > 0, F.transform(uses, lambda at: demand_position(F.col("segments"), at / F.col("target")))
     ).otherwise(F.array().cast("array<double>"))
-    plan = placed.select("row_id", "source_size", "target", positions.alias("positions"))
-    return sized.select("row", "size", "row_id").join(plan, "row_id").drop("row_id")
+    plan = placed.select("row_id", "size", "source_size", "target", positions.alias("positions"))
+    return sized.select("row", "row_id").join(plan, "row_id").drop("row_id")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +179,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_order(docs: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, row_id: Column | None = None) -> DataFrame:
     """The documents as the mix uses them: one row per use, sorted by training position."""
-    uses = mix_sources(docs).select("row", F.explode("positions").alias("at"))
+    uses = mix_sources(docs, row_id=row_id).select("row", F.explode("positions").alias("at"))
     return uses.repartitionByRange("at").sortWithinPartitions("at").select("row.*")

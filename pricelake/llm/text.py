@@ -5,6 +5,9 @@ A word is a run of characters other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,16 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def row_order(written: DataFrame) -> Column:
-    """A number for each row of a table read from Parquet files, ascending in the order in which it was written.
+def written_order(docs: DataFrame) -> Column | None:
+    """A number for each row of a table that Spark wrote, ascending in the order in which it was written.
 
-    Reading spreads files over tasks in any order, so a sorted table needs it to find its order again.
+    It is the same in every read, however the files are spread over tasks, so
+    a sorted table finds its order again and rows can be joined to themselves.
+    ``docs`` must be the table as read.  None if its files aren't those of one write.
     """
-    name, row = written["_metadata.file_name"], written["_metadata.row_index"]
-    task, file = (F.regexp_extract(name, r"^part-(\d+)-.*?(?:-c(\d+))?\.", i).try_cast("long") for i in (1, 2))
+    names = [re.search(r"part-(\d+)-[^/]*?(?:-c(\d+))?\.[^/]*$", unquote(path)) for path in docs.inputFiles()]
+    if not names or not all(names) or len({n.groups() for n in names if n}) < len(names):
+        return None
+    name, row = docs["_metadata.file_name"], docs["_metadata.row_index"]
+    task, file = (F.regexp_extract(name, r"part-(\d+)-[^/]*?(?:-c(\d+))?\.[^/]*$", i).try_cast("long") for i in (1, 2))
     return F.shiftleft(task, 40) + F.shiftleft(F.coalesce(file, F.lit(0)), 32) + row

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.llm import mixing
+from pricelake.llm import mixing, text
 from tests.llm.rows import documents, odd_documents, prose, save
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline", exc_type=ModuleNotFoundError)
@@ -27,10 +27,10 @@ def test_rows_end_up_in_training_order(spark, work_dir, no_broadcasts, monkeypat
     save(documents(spark, rows).withColumn("token_ids", F.lit("clash")).repartition(6), work_dir)
     planned, plan = [], mixing.training_order
 
-    def remembered(docs):
-        found = mixing.mix_sources(docs).select("row.doc_id", F.explode("positions").alias("at"))
+    def remembered(docs, row_id):
+        found = mixing.mix_sources(docs, row_id=row_id).select("row.doc_id", F.explode("positions").alias("at"))
         planned.extend(r["doc_id"] for r in found.orderBy("at").collect())
-        return plan(docs)
+        return plan(docs, row_id)
 
     monkeypatch.setattr(mixing, "training_order", remembered)
     found = corpus_pipeline.run(spark, work_dir).orderBy("position").collect()
@@ -50,3 +50,13 @@ def test_stages_keep_the_columns_of_documents(spark, work_dir):
         assert after.columns == docs.columns
         docs = after
     assert os.path.isdir(f"{work_dir}/stage4")
+
+
+def test_written_order(spark, work_dir):
+    spark.range(1000).repartitionByRange(7, "id").sortWithinPartitions("id").write.option("maxRecordsPerFile", 50).parquet(f"{work_dir}/t")
+    table = spark.read.parquet(f"{work_dir}/t")
+    numbered = table.select("id", text.written_order(table).alias("at")).orderBy("at").collect()
+    assert [r["id"] for r in numbered] == list(range(1000)) and len({r["at"] for r in numbered}) == 1000
+    spark.range(5).write.mode("append").parquet(f"{work_dir}/t")
+    assert text.written_order(spark.read.parquet(f"{work_dir}/t")) is None
+    assert text.written_order(spark.range(3)) is None
