@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe_codec, jaccard_join, mixing, quality, secrets
-from pricelake.llm.text import materialize, row_order
+from pricelake.llm.text import materialize, written_order
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: 5-word shingles, similarity of 80 % or more."""
-    return jaccard_join.one_of_each(docs, shingle=5, percent=80)
+    return jaccard_join.one_of_each(docs, row_id=written_order(docs), shingle=5, percent=80)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,13 +33,15 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their targets, in training order."""
-    return mixing.training_order(docs)
+    return mixing.training_order(docs, written_order(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every text by its token ids and add its ``position``; rows are sorted by it, in training order."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.TOKENIZER_FILE)
-    encoded = bpe_codec.encode_documents(docs.withColumn("position", row_order(docs)), tokenizer).drop("text")
+    position = written_order(docs)
+    numbered = docs.withColumn("position", F.monotonically_increasing_id() if position is None else position)
+    encoded = bpe_codec.encode_documents(numbered, tokenizer).drop("text")
     return encoded.repartitionByRange("position").sortWithinPartitions("position")
 
 
