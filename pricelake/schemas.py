@@ -52,6 +52,15 @@ COMMODITY_PRICES = T.StructType(
     ]
 )
 
+UNIVERSE_CLOSES = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("segment", T.StringType()),
+        T.StructField("timestamp", TS),
+        T.StructField("price", T.DoubleType()),
+    ]
+)
+
 FETCH_RUNS = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -139,6 +148,7 @@ TABLES = {
     "fetch_runs": FETCH_RUNS,
     "quote_rows": QUOTE_ROWS,
     "tick_messages": TICK_MESSAGES,
+    "universe_closes": UNIVERSE_CLOSES,
 }
 
 # Stored price tables by asset class.
