@@ -6,13 +6,16 @@ landed quotes, the message log or the reference tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import quality as q
+from pricelake.operators import suite
 from pricelake.sources.messages import decoded_ticks
 from pricelake.sources.tables import ntz_literal, read_prices, read_table
 
@@ -172,3 +175,37 @@ def check_recency(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     return q.recency_violations(prices, "timestamp", as_of_col, "DAY", days, ["type", "ticker"]).select(
         "type", "ticker", "latest", "threshold"
     )
+
+
+# What is expected of the tables that deliveries and stored prices consist of.
+DECLARED_CHECKS = (
+    {"table": "index_prices", "kind": "not_null", "column": "price", "where": "timestamp >= '2025-01-01'", "error_after": 10},
+    {"table": "commodity_prices", "kind": "accepted_range", "column": "price", "min_value": 0, "inclusive": False, "error_after": 10},
+    {"table": "instruments", "kind": "unique", "column": "name", "where": "type = 'index'", "error_after": 5},
+    {
+        "table": "quote_rows",
+        "kind": "unique_combination",
+        "columns": ["run_id", "ticker", "bar_time"],
+        "where": "close is not null",
+        "error_after": 100,
+    },
+    {
+        "table": "quote_rows",
+        "kind": "relationships",
+        "column": "ticker",
+        "parent": "instruments",
+        "field": "ticker",
+        "where": "close is not null",
+        "error_after": 100,
+    },
+    {"table": "fetch_runs", "kind": "accepted_values", "column": "http_status", "values": [200], "where": "lookback = '3d'", "error_after": 2},
+    {"table": "index_prices", "kind": "recency", "field": "timestamp", "datepart": "DAY", "interval": 3, "group_by": ["ticker"], "error_after": 5},
+    {"table": "commodity_prices", "kind": "fewer_rows", "compare": "index_prices"},
+)
+
+
+def check_suite(spark: SparkSession, data_dir: str, config: Iterable[Mapping[str, Any]] = DECLARED_CHECKS) -> DataFrame:
+    """Outcome of every configured check over the tables of a data set, passing ones included."""
+    declared = suite.checks_from(config)
+    named = {c.table for c in declared} | {c.options[k] for c in declared for k in suite.TABLE_OPTIONS if k in c.options}
+    return suite.run_checks({name: read_table(spark, data_dir, name) for name in named}, declared)

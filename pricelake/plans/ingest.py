@@ -223,6 +223,27 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("type", "ticker", "timestamp", "price", "run_id", "requested_at")
 
 
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close that a bar has had in landed downloads, and from when until when it was the latest known.
+
+    A run of equal closes is one version; a close that comes back after another
+    one is a new version.  Of the rows of one request time the highest run and
+    line count.
+    """
+    bar = ["type", "ticker", "timestamp"]
+    latest = F.max(F.struct("run_id", "line_no", "price"))["price"].alias("price")
+    known = landed_quotes(spark, data_dir).groupBy(*bar, "requested_at").agg(latest)
+    in_order = Window.partitionBy(*bar).orderBy("requested_at")
+    changed = known.withColumn("before", F.lag("price").over(in_order)).where("before is null or before != price")
+    return changed.select(
+        *bar,
+        F.row_number().over(in_order).cast("long").alias("version"),
+        "price",
+        F.col("requested_at").alias("valid_from"),
+        F.lead("requested_at").over(in_order).alias("valid_to"),
+    )
+
+
 def missing_requested_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful run, requested tickers without any usable landed quote."""
     runs = read_table(spark, data_dir, "fetch_runs").filter(F.col("http_status") == 200)

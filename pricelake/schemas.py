@@ -106,6 +106,8 @@ TICK_MESSAGES = T.StructType(
     ]
 )
 
+TICK_LANDINGS = T.StructType([T.StructField("landing_id", T.LongType()), T.StructField("landed_at", TS)])
+
 # JSON body of a message on the tick topic.
 TICK_PAYLOAD = T.StructType(
     [
@@ -148,6 +150,7 @@ TABLES = {
     "fetch_runs": FETCH_RUNS,
     "quote_rows": QUOTE_ROWS,
     "tick_messages": TICK_MESSAGES,
+    "tick_landings": TICK_LANDINGS,
     "universe_closes": UNIVERSE_CLOSES,
 }
 

@@ -52,8 +52,10 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, list[Col
     typed = T.StructType(fields_in + [T.StructField(CORRUPT_FIELD, T.StringType())])
     parsed = F.from_json(payload, typed, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
     clean = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    # As the only element of an array, a payload with anything after its closing brace is invalid.
-    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), JSON_VALUES)) == 1
+    # As the first of two elements, a payload with anything after its closing brace doesn't leave its own hash second.
+    mark = F.xxhash64(payload).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")), JSON_VALUES)
+    alone = (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark)
     is_object = F.coalesce(alone, F.lit(False)) & F.when(clean, F.lit(True)).otherwise(F.from_json(payload, JSON_OBJECT_MAP, {"allowSingleQuotes": "false"}).isNotNull())
     fields = []
     for f in schema.fields:

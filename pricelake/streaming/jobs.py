@@ -18,7 +18,8 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from pricelake.plans.ticks import QUIET_GAP_SECONDS, message_slots
 from pricelake.session import new_run_dir
 from pricelake.sources.messages import TICK_COLUMNS, decode_raw_rows, decode_ticks
 from pricelake.sources.storage import has_data_files, is_file, parent_and_name
-from pricelake.sources.tables import stored_tables, table_path, with_type
+from pricelake.sources.tables import ntz_literal, stored_tables, table_path, with_type
 
 
 @dataclass(frozen=True)
@@ -41,21 +42,33 @@ class StreamSource:
 
     ``path`` is a Parquet message table (file or folder); with
     ``kafka_servers`` the topics are subscribed on a broker instead.
+
+    ``start`` is where a new stream begins: ``"earliest"``, ``"latest"`` or a
+    time, which stands for the first offset of each partition that arrived then
+    or later.  A restarted stream goes on from its checkpoint.  Every batch is
+    limited, the first included, to ``max_files_per_trigger`` files or
+    ``max_offsets_per_trigger`` messages from a broker.
     """
 
     path: str | None = None
     kafka_servers: str | None = None
     max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = None
+    start: str | datetime = "earliest"
+
+    def _kafka_start(self) -> dict[str, str]:
+        if isinstance(self.start, str):
+            return {"startingOffsets": self.start}
+        millis = round(self.start.replace(tzinfo=timezone.utc).timestamp() * 1000)
+        # A partition without a later message begins with its next one.
+        return {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
 
     def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
         if self.kafka_servers:
-            raw = (
-                spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", self.kafka_servers)
-                .option("subscribe", ",".join(topics))
-                .option("startingOffsets", "earliest")
-                .load()
-            )
+            reader = spark.readStream.format("kafka").options(**self._kafka_start())
+            if self.max_offsets_per_trigger:
+                reader = reader.option("maxOffsetsPerTrigger", str(self.max_offsets_per_trigger))
+            raw = reader.option("kafka.bootstrap.servers", self.kafka_servers).option("subscribe", ",".join(topics)).load()
             return raw.select(
                 "topic",
                 F.col("partition").alias("kafka_partition"),
@@ -157,6 +170,55 @@ def tick_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     return raw_tick_table(spark, work_dir)
 
 
+# ----------------------------------------------------------------------------
+# Tick ingest from a chosen start position.
+# ----------------------------------------------------------------------------
+
+START_SCHEMA = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("first_offset", T.LongType())])
+
+
+def start_offsets(spark: SparkSession, source: StreamSource, work_dir: str) -> DataFrame:
+    """First offset to consume of each partition that a folder of messages holds when the stream is first started.
+
+    They are written once, so a restart doesn't choose them anew.  A partition
+    without a message at or after the start begins behind its last one, and one
+    that appears later is consumed in full.
+    """
+    path = f"{work_dir}/start_offsets"
+    if not has_data_files(spark, path):
+        log = spark.read.schema(schemas.TICK_MESSAGES).parquet(source.path).where(F.col("topic") == schemas.TICK_TOPIC)
+        behind = F.max("msg_offset") + 1
+        if source.start == "latest":
+            first = behind
+        else:
+            first = F.coalesce(F.min(F.when(F.col("arrival_ts") >= ntz_literal(source.start), F.col("msg_offset"))), behind)
+        log.groupBy("kafka_partition").agg(first.alias("first_offset")).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(START_SCHEMA).parquet(path)
+
+
+def run_tick_ingest_from(
+    spark: SparkSession, source: StreamSource, work_dir: str, start: str | datetime = "latest", trigger: dict | None = None
+) -> None:
+    """Append ticks from a start position on; without one, only what arrives from now on."""
+    source = replace(source, start=start)
+    stream = source.read(spark, [schemas.TICK_TOPIC])
+    if source.path and start != "earliest":
+        # One row per partition of the topic.
+        first = F.broadcast(start_offsets(spark, source, work_dir))
+        stream = stream.join(first, "kafka_partition", "left").where("first_offset is null or msg_offset >= first_offset")
+        stream = stream.drop("first_offset")
+    _run(stream, lambda df, bid: append_ticks(df, bid, work_dir), f"{work_dir}/checkpoints/tick_ingest", trigger)
+
+
+def tick_stream_from_time(
+    spark: SparkSession, data_dir: str, start_at: datetime = datetime(2025, 4, 1), work_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the tick topic from a given time; return the raw tick table."""
+    work_dir = work_dir or new_run_dir(spark, "tick_stream_from_time")
+    run_tick_ingest_from(spark, data_set_source(data_dir, max_files_per_trigger=1), work_dir, start_at)
+    return raw_tick_table(spark, work_dir)
+
+
 # ----------------------------------------------------------------------------
 # Bursts across micro-batches.
 # ----------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import columns as fx
 from pricelake.operators import quality as q
-from pricelake.operators import reshape
+from pricelake.operators import reshape, suite
 from pricelake.operators.sessions import epoch_micros
 from pricelake.sources import csv, quotes
 from pricelake.sources.messages import format_ts
@@ -360,3 +360,37 @@ def test_csv_round_trip_of_odd_text(spark, work_dir):
 def test_white_space_is_empty_text(spark):
     df = spark.createDataFrame([("",), (" \t\n",), (" a ",), (None,)], "v string")
     assert q.not_empty_string_violations(df, "v").count() == 2
+
+
+def test_suite_runs_every_kind_with_filters_and_thresholds(spark):
+    rows = [(1, "a", 5.0, dt.datetime(2025, 1, 1)), (2, "a", None, dt.datetime(2025, 1, 2)), (4, " ", -1.0, dt.datetime(2025, 1, 9)), (4, None, 7.0, None)]
+    t = spark.createDataFrame(rows, "id int, name string, price double, at timestamp_ntz")
+    tables = {"t": t, "ids": spark.createDataFrame([(1,), (2,)], "key int")}
+    # Kind, options, row filter and expected failures.
+    cases = [
+        ("not_null", {"column": "price"}, None, 1),
+        ("not_null", {"column": "price"}, "id > 2", 0),
+        ("not_empty_string", {"column": "name"}, None, 1),
+        ("accepted_range", {"column": "price", "min_value": 0}, None, 1),
+        ("expression", {"predicate": "price < 6"}, None, 1),
+        ("accepted_values", {"column": "id", "values": [1]}, None, 2),
+        ("not_accepted_values", {"column": "id", "values": [4, 9]}, None, 1),
+        ("unique", {"column": "id"}, None, 1),
+        ("unique", {"column": "id"}, "price < 0", 0),
+        ("unique_combination", {"columns": ["id", "name"]}, None, 0),
+        ("at_least_one", {"column": "price", "group_by": ["id"]}, None, 1),
+        ("not_constant", {"column": "id"}, "id = 4", 1),
+        ("not_null_proportion", {"column": "price", "at_least": 0.8}, None, 1),
+        ("relationships", {"column": "id", "parent": "ids", "field": "key"}, None, 2),
+        ("sequential", {"column": "id"}, None, 2),
+        ("equal_rowcount", {"b": "ids"}, None, 1),
+        ("fewer_rows", {"compare": "ids"}, None, 2),
+        ("cardinality", {"column": "id", "b": "ids", "field": "key"}, "id < 3", 0),
+        ("recency", {"field": "at", "datepart": "DAY", "interval": 3, "group_by": ["name"]}, None, 1),
+    ]
+    config = [{"table": "t", "kind": k, **o, **({"where": w} if w else {}), "error_after": 1} for k, o, w, _ in cases]
+    found = suite.run_checks(tables, suite.checks_from(config)).collect()
+    assert [(r["check_name"], r["failures"]) for r in found] == [(k, n) for k, _, _, n in cases]
+    assert all(r["should_warn"] == (r["failures"] > 0) and r["should_error"] == (r["failures"] > 1) for r in found)
+    with pytest.raises(ValueError):
+        suite.run_checks(tables, [suite.Check("t", "no_such_kind")])

@@ -220,3 +220,37 @@ def test_continuous_refresh_fires_after_wall_clock_silence(spark, sf_small, sour
         cum += b[4]
         expected.append((b[1], cum, True))
     assert_same_rows(spark_rows(jobs.refresh_log(spark, work_dir)), (["burst_end", "rows_appended", "refreshed"], expected))
+
+
+def test_ingest_from_a_time_in_small_batches_with_a_restart(spark, sf_small, source_dir, work_dir):
+    start = dt.datetime(2025, 2, 20, 12)
+    log = [m for m in brute.load(sf_small, "tick_messages") if m["topic"] == schemas.TICK_TOPIC]
+    first = {}
+    for m in log:
+        if m["arrival_ts"] >= start:
+            first[m["kafka_partition"]] = min(m["msg_offset"], first.get(m["kafka_partition"], m["msg_offset"]))
+    want = [r for r in brute.decoded_ticks(sf_small) if r["msg_offset"] >= first.get(r["kafka_partition"], 1 << 60)]
+    pieces = split_log(sf_small, 5)
+    source = jobs.StreamSource(path=source_dir, max_files_per_trigger=1)
+    land(source_dir, pieces[:4], 0)
+    jobs.run_tick_ingest_from(spark, source, work_dir, start)
+    land(source_dir, pieces[4:], 4)
+    jobs.run_tick_ingest_from(spark, source, work_dir, dt.datetime(2030, 1, 1))  # the checkpoint decides now
+    got = jobs.raw_tick_table(spark, work_dir)
+    names = got.columns
+    assert_same_rows(spark_rows(got), (names, [tuple(r[n] for n in names) for r in want]))
+    assert_same_rows(spark_rows(jobs.tick_stream_from_time(spark, sf_small, start)), spark_rows(got))
+    everything = jobs.tick_stream_from_time(spark, sf_small, dt.datetime(2000, 1, 1))
+    assert_same_rows(spark_rows(everything), spark_rows(ticks.tick_stream_rows(spark, sf_small)))
+
+
+def test_a_live_ingest_takes_only_new_messages(spark, sf_small, source_dir, work_dir):
+    pieces = split_log(sf_small, 3)
+    source = jobs.StreamSource(path=source_dir)
+    land(source_dir, pieces[:2], 0)
+    jobs.run_tick_ingest_from(spark, source, work_dir)
+    assert jobs.raw_tick_table(spark, work_dir).isEmpty()
+    newest = pa.Table.from_pylist([message(10**9, 5), message(10**9 + 1, 6)], pieces[0].schema)
+    land(source_dir, [newest], 2)
+    jobs.run_tick_ingest_from(spark, source, work_dir)
+    assert {r["msg_offset"] for r in jobs.raw_tick_table(spark, work_dir).collect()} == {10**9, 10**9 + 1}

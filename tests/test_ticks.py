@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelake import schemas
 from pricelake.operators import timeseries as ts
 from pricelake.plans import checks, columns, report, ticks
 from pricelake.plans.analytics import price_analytics
+from pricelake.sources import messages
 from pricelake.sources.messages import decode_json
 from tests import brute
 from tests.conftest import data_root
@@ -182,3 +184,12 @@ def test_payloads_are_parsed_strictly(spark):
     ok, fields = decode_json(F.col("payload"), T.StructType([T.StructField("price", T.DoubleType())]))
     found = {r["payload"]: (r["price"],) if r["ok"] else None for r in df.select("payload", ok.alias("ok"), *fields).collect()}
     assert found == cases
+
+
+def test_text_after_a_payload_makes_it_undecodable(spark):
+    """Made-up payloads; the closing bracket could end an array that a parser puts around them."""
+    good = '{"ticker":"A","price":1.0}'
+    payloads = [good, f" {good} ", f"{good}] junk", f"{good},0] junk", f'{good},"x"]', f"{good},{good}", f"{good} x"]
+    rows = [("market.ticks", 0, i, None, p, None) for i, p in enumerate(payloads)]
+    decoded = messages.decoded_ticks(spark.createDataFrame(rows, schemas.TICK_MESSAGES)).collect()
+    assert sorted(r["msg_offset"] for r in decoded) == [0, 1]
