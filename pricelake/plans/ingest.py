@@ -8,7 +8,7 @@ Every usable landed row is also published to its raw-row topic.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pricelake import schemas
 from pricelake.operators import timeseries as ts
 from pricelake.session import new_run_dir
 from pricelake.sources import messages as msg
-from pricelake.sources.quotes import ingest_window, landed_quotes, parse_bar_time
+from pricelake.sources.quotes import ingest_window, landed_quotes, normalize_quotes, parse_bar_time
 from pricelake.sources.storage import path_exists, write_text
 from pricelake.plans.analytics import price_analytics
 from pricelake.sources.tables import (
@@ -110,23 +110,18 @@ def raw_rows_publish(spark: SparkSession, data_dir: str, sink: msg.MessageSink |
     return messages
 
 
-def ingest(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str,
-    sink: msg.MessageSink | None = None,
-) -> DataFrame:
-    """Append new landed bars to the stored tables (extended in ``warehouse``) and publish.
+def append_landed(landed: DataFrame, tables: dict[str, StoredTable], warehouse: str, sink: msg.MessageSink | None = None) -> DataFrame:
+    """Append the landed bars that the stored tables lack, publish all landed rows, and return the appended ones.
 
     The normalised landings are staged once and every later step reads the
     staged copy (time bounds, new keys, messages), so the quote rows are
     scanned and joined once.  New rows are staged too before the append,
     because the plan reads the tables it extends.  Each asset class is
-    appended on its own.  Returns the stored tables after the append.
+    appended on its own.
     """
-    tables = stored_tables(data_dir, warehouse)
+    spark = landed.sparkSession
     run_stage = f"{warehouse.rstrip('/')}/_staging/{new_run_dir(spark, 'ingest').rsplit('/', 1)[-1]}"
-    landed_quotes(spark, data_dir).write.mode("overwrite").parquet(f"{run_stage}/landed")
+    landed.write.mode("overwrite").parquet(f"{run_stage}/landed")
     landed = spark.read.parquet(f"{run_stage}/landed")
     new_rows_for(landed, stored_prices(spark, tables)).write.mode("overwrite").parquet(f"{run_stage}/new")
     staged = spark.read.parquet(f"{run_stage}/new")
@@ -135,25 +130,72 @@ def ingest(
         if not rows.isEmpty():
             table.append(rows)
     (sink or msg.MessageSink(folder=f"{warehouse.rstrip('/')}/_messages")).publish(raw_row_messages(landed))
+    return staged
+
+
+def ingest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    sink: msg.MessageSink | None = None,
+) -> DataFrame:
+    """Append new landed bars to the stored tables (extended in ``warehouse``), publish, and return the tables after that."""
+    tables = stored_tables(data_dir, warehouse)
+    append_landed(landed_quotes(spark, data_dir), tables, warehouse, sink)
     return stored_prices(spark, tables).select(*PRICE_COLUMNS)
 
 
+def windowed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    backfill: bool = False,
+    warehouse: str | None = None,
+    sink: msg.MessageSink | None = None,
+) -> DataFrame:
+    """Ingest only the bars of each stored table's lookback window; returns the appended bars.
+
+    The windows are decided before anything is appended.  Bar times are text
+    that sorts by time, so the widest window already limits the scan.
+    """
+    warehouse = warehouse or new_run_dir(spark, "windowed_ingest")
+    tables = stored_tables(data_dir, warehouse)
+    windows = lookback_windows(spark, data_dir, tables, as_of, backfill)
+    begin, end = min(w[3] for w in windows), max(w[4] for w in windows)
+    bar = F.col("bar_time")
+    rows = read_table(spark, data_dir, "quote_rows").where(
+        (bar >= begin.isoformat()) & (bar < (end + timedelta(days=1)).isoformat())
+    )
+    landed = normalize_quotes(read_table(spark, data_dir, "fetch_runs"), rows, read_table(spark, data_dir, "instruments"))
+    day, inside, days = F.col("timestamp").cast("date"), F.lit(False), F.lit(None).cast("int")
+    for asset, _, lookback, start, last in windows:
+        own = F.col("type") == asset
+        inside = inside | (own & day.between(start, last))
+        days = F.when(own, F.lit(lookback)).otherwise(days)
+    appended = append_landed(landed.where(inside), tables, warehouse, sink)
+    return appended.select(*PRICE_COLUMNS, days.alias("lookback_days"))
+
+
 def ingest_quotes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily ingest over a data set; the stored tables are extended in a fresh warehouse folder."""
     return ingest(spark, data_dir, warehouse or new_run_dir(spark, "ingest_quotes"))
 
 
-def ingest_lookback(spark: SparkSession, data_dir: str, as_of: date | None = None, backfill: bool = False) -> DataFrame:
-    """Per stored table: row count, lookback days and the [start, end] ingest window."""
+def lookback_windows(
+    spark: SparkSession, data_dir: str, tables: dict[str, StoredTable], as_of: date | None = None, backfill: bool = False
+) -> list[tuple[str, int, int, date, date]]:
+    """Per stored table its asset class, row count, lookback days and the first and last day to ingest."""
     if as_of is None:
         as_of = read_table(spark, data_dir, "fetch_runs").agg(F.max(F.to_date("requested_at"))).first()[0]
-    rows = []
-    for asset, table in stored_tables(data_dir).items():
-        n = table.read(spark).count()
-        days, start, end = ingest_window(as_of, n, backfill)
-        rows.append((asset, n, days, start, end))
+    counts = [(asset, table.read(spark).count()) for asset, table in tables.items()]
+    return [(asset, n, *ingest_window(as_of, n, backfill)) for asset, n in counts]
+
+
+def ingest_lookback(spark: SparkSession, data_dir: str, as_of: date | None = None, backfill: bool = False) -> DataFrame:
+    """Per stored table: row count, lookback days and the [start, end] ingest window."""
     return spark.createDataFrame(
-        rows, "asset_type string, stored_rows bigint, lookback_days int, window_start date, window_end date"
+        lookback_windows(spark, data_dir, stored_tables(data_dir), as_of, backfill),
+        "asset_type string, stored_rows bigint, lookback_days int, window_start date, window_end date",
     )
 
 

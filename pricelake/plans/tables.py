@@ -74,6 +74,15 @@ def union_by_pattern(spark: SparkSession, data_dir: str, pattern: str = "%_price
     return out.select(*cols)
 
 
+def profile_tables(spark: SparkSession, data_dir: str, prefix: str = "tick_") -> DataFrame:
+    """Rows, missing and distinct values of every column of all tables whose name begins with ``prefix``."""
+    out = spark.createDataFrame([], "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint")
+    for name in reshape.tables_with_prefix(data_set_tables(spark, data_dir), prefix):
+        profile = reshape.profile_columns(spark.read.parquet(table_path(data_dir, name)))
+        out = out.union(profile.select(F.lit(name.lower()), F.lower("column_name"), "row_count", "null_count", "distinct_count"))
+    return out
+
+
 def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integers 1..n, n being the number of instruments."""
     n = read_table(spark, data_dir, "instruments").count()

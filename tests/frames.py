@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["exchanges", "instruments", "index_prices", "commodity_prices", "fetch_runs", "quote_rows", "tick_messages", "universe_closes"]
+TABLES = ["exchanges", "instruments", "index_prices", "commodity_prices", "fetch_runs", "quote_rows", "tick_messages", "universe_closes", "tick_landings"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
