@@ -86,21 +86,33 @@ def test_union_tables_first_type_wins_and_fills_missing(spark):
         reshape.union_tables({"a": a}, include=["ticker"], exclude=["city"])
 
 
-def test_tables_matching_like_patterns():
-    names = ["events_20180101", "EVENTS_20180102", "events_backup", "orders"]
-    assert reshape.tables_matching(names, "events_2018%") == ["EVENTS_20180102", "events_20180101"]
-    assert reshape.tables_matching(names, "events%", exclude="%backup") == ["EVENTS_20180102", "events_20180101"]
+def test_table_names_by_pattern_and_prefix():
+    names = ["closes_funds", "Closes_Stocks", "closes_old", "closesXbonds", "fees"]
+    assert reshape.tables_matching(names, "CLOSES_%") == ["Closes_Stocks", "closesXbonds", "closes_funds", "closes_old"]
+    assert reshape.tables_matching(names, "%s", exclude="closes%") == ["fees"]
+    assert reshape.tables_with_prefix(names, "CLOSES_") == ["Closes_Stocks", "closes_funds", "closes_old"]
+    assert reshape.tables_with_prefix(names, "closes_", exclude="%old") == ["Closes_Stocks", "closes_funds"]
+    assert reshape.tables_with_prefix(names, "%") == []
 
 
-def test_generate_series_and_date_spine(spark):
-    assert [r[0] for r in reshape.generate_series(spark, 10).orderBy("generated_number").collect()] == list(range(1, 11))
+def test_number_series(spark):
+    assert [r[0] for r in reshape.generate_series(spark, 3).orderBy("generated_number").collect()] == [1, 2, 3]
     with pytest.raises(ValueError):
         reshape.generate_series(spark, 0)
-    spine = reshape.date_spine(spark, "day", dt.date(2018, 1, 1), dt.date(2018, 1, 10))
-    days = [r[0] for r in spine.orderBy("date_day").collect()]
-    assert len(days) == 9 and days[0] == dt.date(2018, 1, 1) and days[-1] == dt.date(2018, 1, 9)
-    months = reshape.date_spine(spark, "month", dt.date(2018, 1, 15), dt.date(2018, 4, 2))
-    assert [r[0] for r in months.orderBy("date_month").collect()] == [dt.date(2018, 1, 1), dt.date(2018, 2, 1), dt.date(2018, 3, 1)]
+
+
+def test_date_spine_over_a_leap_day_and_a_new_year(spark):
+    days = reshape.date_spine(spark, "day", dt.date(2024, 2, 27), dt.date(2024, 3, 2)).orderBy("date_day").collect()
+    assert [r[0].isoformat() for r in days] == ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01"]
+    months = reshape.date_spine(spark, "month", dt.date(2023, 11, 20), dt.date(2024, 2, 5)).orderBy("date_month").collect()
+    assert [r[0].isoformat() for r in months] == ["2023-11-01", "2023-12-01", "2024-01-01"]
+
+
+def test_profile_of_odd_columns(spark):
+    df = spark.createDataFrame([("a", 1), ("A", None), ("", 1), ("a ", None)], "Text string, n int")
+    profile = {r["column_name"]: tuple(r)[1:] for r in reshape.profile_columns(df).collect()}
+    assert profile == {"Text": (4, 0, 4), "n": (4, 2, 1)}
+    assert {tuple(r)[1:] for r in reshape.profile_columns(df.limit(0)).collect()} == {(0, 0, 0)}
 
 
 # ---------------------------------------------------------------- column functions
