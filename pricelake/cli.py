@@ -13,18 +13,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.plans import analytics, checks, columns, daily, ingest, models, report, tables, ticks, universe
+from pricelake.plans import analytics, checks, columns, daily, history, ingest, models, report, tables, ticks, universe
 from pricelake.session import build_session
 from pricelake.sources import quotes
+from pricelake.streaming import alerts, live
 from pricelake.streaming import jobs as streams
-from pricelake.streaming import live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def available_jobs() -> dict[str, Job]:
     """Every job that takes (spark, data_dir), by name."""
-    modules = [analytics, checks, columns, daily, ingest, live, models, report, tables, ticks, universe]
+    modules = [alerts, analytics, checks, columns, daily, history, ingest, live, models, report, tables, ticks, universe]
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "__dict__", {}):

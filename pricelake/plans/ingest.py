@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake import schemas
@@ -34,14 +34,14 @@ PRICE_COLUMNS = ["type", "timestamp", "country", "name", "ticker", "price"]
 KEY = ["type", "timestamp", "ticker"]
 
 
-def stored_keys_in_range(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Stored keys restricted to the candidates' time range.
+def stored_keys_in_range(stored: DataFrame, candidates: DataFrame, *more: Column) -> DataFrame:
+    """Stored keys, and ``more`` columns, restricted to the candidates' time range.
 
     The bounds are one tiny aggregate; the filter is pushed into the Parquet
     scan, so only row groups overlapping the landed dates are read.
     """
     bounds = candidates.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    keys = stored.select(*KEY)
+    keys = stored.select(*KEY, *more)
     if bounds is None or bounds["lo"] is None:
         return keys.limit(0)
     return keys.filter(
@@ -256,12 +256,17 @@ def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (ticker, bar timestamp) the close of the most recent successful run."""
+def latest_landings(landed: DataFrame) -> DataFrame:
+    """Of each bar's landed rows the one of the most recent run; ties go to the higher run, then line."""
     w = Window.partitionBy("type", "ticker", "timestamp").orderBy(
         F.desc("requested_at"), F.desc("run_id"), F.desc("line_no")
     )
-    rows = landed_quotes(spark, data_dir).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return landed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (ticker, bar timestamp) the close of the most recent successful run."""
+    rows = latest_landings(landed_quotes(spark, data_dir))
     return rows.select("type", "ticker", "timestamp", "price", "run_id", "requested_at")
 
 

@@ -92,7 +92,7 @@ def data_set_source(data_dir: str, max_files_per_trigger: int | None = None) ->
     return StreamSource(path=table_path(data_dir, "tick_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None) -> None:
     """Run a foreachBatch stream until its trigger completes (``availableNow`` by default)."""
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -103,11 +103,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = Non
     query.awaitTermination()
 
 
-def _batch_dir(root: str, batch_id) -> str:
+def batch_dir(root: str, batch_id) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     if not has_data_files(spark, root):
         return None
     reader = spark.read.option("basePath", root)
@@ -126,11 +126,11 @@ def append_ticks(batch: DataFrame, batch_id: int, work_dir: str) -> DataFrame:
     decoded = decode_ticks(batch, keep=("topic", "kafka_partition", "msg_offset", "arrival_ts", "payload")).persist()
     try:
         decoded.filter("_decodable").select(*TICK_COLUMNS).write.mode("overwrite").parquet(
-            _batch_dir(f"{work_dir}/raw_ticks", batch_id)
+            batch_dir(f"{work_dir}/raw_ticks", batch_id)
         )
         decoded.filter(~F.col("_decodable")).select("topic", "kafka_partition", "msg_offset", "arrival_ts", "payload").write.mode(
             "overwrite"
-        ).parquet(_batch_dir(f"{work_dir}/quarantine", batch_id))
+        ).parquet(batch_dir(f"{work_dir}/quarantine", batch_id))
     finally:
         decoded.unpersist()
     return batch
@@ -153,11 +153,11 @@ RAW_TICKS_SCHEMA = T.StructType(
 
 def run_tick_ingest(spark: SparkSession, source: StreamSource, work_dir: str, trigger: dict | None = None) -> None:
     stream = source.read(spark, [schemas.TICK_TOPIC])
-    _run(stream, lambda df, bid: append_ticks(df, bid, work_dir), f"{work_dir}/checkpoints/tick_ingest", trigger)
+    run_batches(stream, lambda df, bid: append_ticks(df, bid, work_dir), f"{work_dir}/checkpoints/tick_ingest", trigger)
 
 
 def raw_tick_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    found = _read_batches(spark, f"{work_dir}/raw_ticks", RAW_TICKS_SCHEMA)
+    found = read_batches(spark, f"{work_dir}/raw_ticks", RAW_TICKS_SCHEMA)
     if found is None:
         return spark.createDataFrame([], RAW_TICKS_SCHEMA).select(*TICK_COLUMNS)
     return found.select(*TICK_COLUMNS)
@@ -207,7 +207,7 @@ def run_tick_ingest_from(
         first = F.broadcast(start_offsets(spark, source, work_dir))
         stream = stream.join(first, "kafka_partition", "left").where("first_offset is null or msg_offset >= first_offset")
         stream = stream.drop("first_offset")
-    _run(stream, lambda df, bid: append_ticks(df, bid, work_dir), f"{work_dir}/checkpoints/tick_ingest", trigger)
+    run_batches(stream, lambda df, bid: append_ticks(df, bid, work_dir), f"{work_dir}/checkpoints/tick_ingest", trigger)
 
 
 def tick_stream_from_time(
@@ -238,11 +238,11 @@ SLOT_SCHEMA = T.StructType(
 
 def add_slots(batch: DataFrame, batch_id: int, work_dir: str, gap_seconds: float) -> None:
     """Write the slot counts of one micro-batch; a replayed batch replaces its own."""
-    message_slots(batch, gap_seconds).write.mode("overwrite").parquet(_batch_dir(f"{work_dir}/slots", batch_id))
+    message_slots(batch, gap_seconds).write.mode("overwrite").parquet(batch_dir(f"{work_dir}/slots", batch_id))
 
 
 def read_slots(spark: SparkSession, work_dir: str) -> DataFrame:
-    found = _read_batches(spark, f"{work_dir}/slots", SLOT_SCHEMA)
+    found = read_batches(spark, f"{work_dir}/slots", SLOT_SCHEMA)
     return spark.createDataFrame([], SLOT_SCHEMA) if found is None else found.select(*SLOT_SCHEMA.names)
 
 
@@ -265,7 +265,7 @@ def run_quiet_periods(
     trigger: dict | None = None,
 ) -> None:
     stream = source.read(spark, [schemas.TICK_TOPIC])
-    _run(
+    run_batches(
         stream,
         lambda df, bid: add_slots(df, bid, work_dir, gap_seconds),
         f"{work_dir}/checkpoints/quiet_periods",
@@ -293,7 +293,7 @@ def _refreshed_bursts(spark: SparkSession, work_dir: str, gap_seconds: float) ->
     A late message can move the start of a burst or join two, so the noted
     start is looked up by its slot.
     """
-    noted = _read_batches(spark, f"{work_dir}/refreshed", REFRESHED_SCHEMA)
+    noted = read_batches(spark, f"{work_dir}/refreshed", REFRESHED_SCHEMA)
     if noted is None:
         return spark.createDataFrame([], REFRESHED_SCHEMA)
     slots = noted.select("topic", slot_of(F.col("burst_start"), gap_seconds).alias("slot"))
@@ -315,7 +315,7 @@ def refresh_ended_bursts(
     if due.isEmpty():
         return
     run_refresh_models(spark, data_dir, out_dir=f"{work_dir}/models").collect()
-    due.write.parquet(_batch_dir(f"{work_dir}/refreshed", f"{tag}-{uuid.uuid4().hex[:12]}"))
+    due.write.parquet(batch_dir(f"{work_dir}/refreshed", f"{tag}-{uuid.uuid4().hex[:12]}"))
 
 
 def refresh_step(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir: str, work_dir: str, gap_seconds: float) -> None:
@@ -333,7 +333,7 @@ def run_refresh_on_quiet(
     trigger: dict | None = None,
 ) -> None:
     stream = source.read(spark, [schemas.TICK_TOPIC])
-    _run(
+    run_batches(
         stream,
         lambda df, bid: refresh_step(spark, df, bid, data_dir, work_dir, gap_seconds),
         f"{work_dir}/checkpoints/refresh_on_quiet",
@@ -458,7 +458,7 @@ def load_raw_rows(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir
     new = rows.join(stored_keys_in_range(keys, rows), ["type", "timestamp", "ticker"], "left_anti")
     try:
         new.select(*PRICE_INCREMENT_SCHEMA.names[:-1]).write.mode("overwrite").parquet(
-            _batch_dir(f"{work_dir}/increments", batch_id)
+            batch_dir(f"{work_dir}/increments", batch_id)
         )
     finally:
         rows.unpersist()
@@ -466,7 +466,7 @@ def load_raw_rows(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir
 
 def run_raw_row_stream_load(spark: SparkSession, source: StreamSource, data_dir: str, work_dir: str, trigger: dict | None = None) -> None:
     stream = source.read(spark, list(schemas.RAW_ROW_TOPICS.values()))
-    _run(
+    run_batches(
         stream,
         lambda df, bid: load_raw_rows(spark, df, bid, data_dir, work_dir),
         f"{work_dir}/checkpoints/raw_row_load",
@@ -477,7 +477,7 @@ def run_raw_row_stream_load(spark: SparkSession, source: StreamSource, data_dir:
 def stored_after_load(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     parts = [with_type(t.read(spark), a) for a, t in stored_tables(data_dir).items()]
     base = parts[0].unionByName(parts[1])
-    inc = _read_batches(spark, f"{work_dir}/increments", PRICE_INCREMENT_SCHEMA)
+    inc = read_batches(spark, f"{work_dir}/increments", PRICE_INCREMENT_SCHEMA)
     if inc is not None:
         base = base.unionByName(earliest_rows(inc).drop("arrival_ts", "msg_offset"))
     return base.select("type", "timestamp", "country", "name", "ticker", "price")
