@@ -24,7 +24,30 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 VOTES = (GOOD, ABSTAIN, BAD)
 WINDOW = 5
 
-FEATURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_sentence_ends")
+FEATURES = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_sentence_ends",
+    "n_plain_words",
+    "n_function_words",
+)
+
+# A whole word of letters, with inner apostrophes or hyphens and with quotes, brackets or punctuation around it.
+PLAIN_WORD = (
+    r"(?<![^\x20\x09-\x0D])[\"'“„«(]*+[\p{L}\p{M}]++(?:['’-][\p{L}\p{M}]++)*+[\"'”“»).,;:!?…。]*+(?![^\x20\x09-\x0D])"
+)
+
+# The most frequent words of running English, German, French and Spanish.
+FUNCTION_WORDS = """
+the of and to in a is that it for was on are as with be by this have from or not but
+der die das und zu den ist nicht von mit ein eine auf für sich des dem
+le la les de et un une est que qui pour dans en du pas au sur
+el los las y es por con para no se del al
+""".split()
 
 
 def text_features(rows: DataFrame, text: Column) -> DataFrame:
@@ -81,6 +104,8 @@ def text_features(rows: DataFrame, text: Column) -> DataFrame:
                 .cast("long")
                 .alias("n_repeat_words"),
                 F.size(F.split(full, r"[.!?。](?=[\x20\x09-\x0D]|$)")).cast("long").alias("n_sentence_ends"),
+                F.regexp_count(full, F.lit(PLAIN_WORD)).cast("long").alias("n_plain_words"),
+                F.size(F.filter("_words", lambda w: F.lower(w).isin(FUNCTION_WORDS))).cast("long").alias("n_function_words"),
             ),
         )
         .drop("_words", "_hashes", "_lines", "_sorted", "_repeats")
@@ -100,20 +125,24 @@ def _vote(bad: Column, good: Column) -> Column:
 def rule_votes(f: str = "_features") -> dict[str, Column]:
     """One vote per rule; the thresholds leave a band in which a rule abstains.
 
-    Signals that rise together (repeated lines and repeated windows) share one
-    rule, since the vote model takes rules as independent given the class.
+    Repeated lines and repeated windows share one rule, since they are one
+    fault.  Texts in a language without known function words get an objection
+    for that, which alone rejects nothing.
     """
     c = {name: F.col(f"{f}.{name}") for name in FEATURES}
     n = F.greatest(c["n_words"], F.lit(1))
     symbols, repeats = c["n_symbols"] / n, c["n_repeat_words"] / n
     dup_lines = c["n_dup_lines"] / F.greatest(c["n_lines"], F.lit(1))
     word_length, sentence = c["word_chars"] / n, n / c["n_sentence_ends"]
+    plain, function = c["n_plain_words"] / n, c["n_function_words"] / n
     return {
         "symbols": _vote(symbols > 0.1, symbols < 0.03),
         "repetition": _vote((repeats > 0.2) | ((dup_lines > 0.3) & (c["n_dup_lines"] >= 3)), repeats < 0.08),
         "word_length": _vote((word_length < 2.5) | (word_length > 14), word_length.between(3, 11)),
         "sentences": _vote(sentence > 100, sentence < 60),
         "length": _vote(c["n_words"] < 10, c["n_words"] >= 30),
+        "plain_words": _vote(plain < 0.7, plain > 0.85),
+        "function_words": _vote(function < 0.06, function > 0.12),
     }
 
 
@@ -140,30 +169,29 @@ class VoteModel:
 def fit_votes(
     patterns: dict[tuple[int, ...], int],
     n_rules: int,
-    prior: float = 0.8,
-    max_false_alarms: float = 0.004,
-    steps: int = 50,
+    min_false_alarms: float = 0.02,
+    prior_weight: float = 0.01,
+    steps: int = 100,
 ) -> VoteModel:
     """Expectation-maximisation over vote patterns and their counts.
 
-    ``prior`` is the expected share of good documents; it stays fixed.
-    ``max_false_alarms`` bounds how often a rule may object to good documents:
-    thresholds are set so that an objection is rare on ordinary prose.
+    The share of good documents and all vote rates come from the votes.  They
+    start from four good documents in five, which rules seldom object to, and
+    from bad ones, which each rule finds in two cases of five.
+    ``prior_weight`` is the weight of this start as a share of the corpus: just
+    enough to settle which of the two classes is the good one.
 
-    Starts from rules that seldom object to good documents and object to one
-    bad document in five, since a bad text has one fault and looks fine to the
-    other rules.  Pseudo-counts of the same shape, a fifth of the corpus, keep
-    the classes from drifting to another split, and a rule never counts against
-    its own vote: its bad votes stay at least as frequent on bad documents as
-    on good ones, and its good votes the other way round.
+    No rule counts as surer than ``min_false_alarms``: a rule that only objects
+    to junk in this corpus would reject the first good text of a new kind by
+    itself.  So it takes rules that agree to reject a document, and a rule that
+    often objects to texts that all others approve of loses its say.
     """
-    start = {True: {GOOD: 0.898, ABSTAIN: 0.1, BAD: 0.002}, False: {GOOD: 0.75, ABSTAIN: 0.05, BAD: 0.2}}
-    model = VoteModel(prior, [start] * n_rules)
+    start = {True: {GOOD: 0.9, ABSTAIN: 0.08, BAD: 0.02}, False: {GOOD: 0.45, ABSTAIN: 0.15, BAD: 0.4}}
+    good_share = 0.8
+    model = VoteModel(good_share, [start] * n_rules)
     total = sum(patterns.values())
-    if not total:
-        return model
-    pseudo = 1 + 0.2 * total
-    for _ in range(steps):
+    pseudo = 1 + prior_weight * total
+    for _ in range(steps if total else 0):
         weight = {True: 0.0, False: 0.0}
         seen = [{y: dict.fromkeys(VOTES, 0.0) for y in (True, False)} for _ in range(n_rules)]
         for votes, n in sorted(patterns.items()):
@@ -175,11 +203,11 @@ def fit_votes(
         rates = []
         for s in seen:
             r = {y: {v: (s[y][v] + pseudo * start[y][v]) / (weight[y] + pseudo) for v in VOTES} for y in (True, False)}
-            r[True][BAD] = min(r[True][BAD], max_false_alarms)
-            r[False][BAD] = max(r[False][BAD], r[True][BAD])
-            r[True][GOOD] = max(r[True][GOOD], r[False][GOOD])
+            if r[True][BAD] < min_false_alarms:
+                rest = (1 - min_false_alarms) / (1 - r[True][BAD])
+                r[True] = {GOOD: rest * r[True][GOOD], ABSTAIN: rest * r[True][ABSTAIN], BAD: min_false_alarms}
             rates.append(r)
-        model = VoteModel(prior, rates)
+        model = VoteModel((weight[True] + good_share * pseudo) / (total + pseudo), rates)
     return model
 
 
@@ -188,7 +216,7 @@ def judge_quality(docs: DataFrame, text: str = "text", keep: Sequence[str] | Non
 
     The texts are read once; what is kept of the input is written with the
     counts, so leave large columns out of ``keep`` where they aren't needed.
-    Only the vote patterns with their counts (3 per rule at most, so 243 rows)
+    Only the vote patterns with their counts (three votes for each of seven rules, so 2,187 rows at most)
     come to the driver.
     """
     row = F.struct(*[docs[c] for c in (keep or docs.columns)]).alias("_row")

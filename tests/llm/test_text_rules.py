@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.llm import licenses, quality, secrets, urls
 from tests.llm.rows import documents, odd_documents, prose, save, words
@@ -38,6 +39,47 @@ def test_quality_rejects_symbol_noise_and_keeps_prose(spark):
     assert all(kept[i] for i in range(200)) and not any(kept[1000 + i] for i in range(20))
 
 
+def vote_patterns(rnd: random.Random, objections: dict[int, float]) -> Counter:
+    """Votes of six rules on 900 good texts, with these shares of false objections, and on 100 bad ones."""
+    found = Counter(tuple(-1 if rnd.random() < objections.get(j, 0.01) else 1 for j in range(6)) for _ in range(900))
+    return found + Counter(tuple(-1 if rnd.random() < 0.7 else 1 for _ in range(6)) for _ in range(100))
+
+
+def test_one_objection_rejects_nothing_and_agreeing_ones_do():
+    model = quality.fit_votes(vote_patterns(random.Random(5), {}), 6)
+    assert abs(model.prior - 0.9) < 0.03
+    for j in range(6):
+        assert model.log_odds([-1 if i == j else 1 for i in range(6)]) > 0
+        assert model.log_odds([-1 if i in (j, (j + 1) % 6, (j + 2) % 6) else 1 for i in range(6)]) < 0
+
+
+def test_a_rule_that_often_objects_to_good_texts_loses_its_say():
+    careful, rash = (quality.fit_votes(vote_patterns(random.Random(6), {0: share}), 6) for share in (0.01, 0.4))
+
+    def weight(model: quality.VoteModel) -> float:
+        return model.log_odds([1] * 6) - model.log_odds([-1, *[1] * 5])
+
+    assert weight(rash) < weight(careful) / 2
+    assert rash.log_odds([-1, -1, 1, 1, 1, 1]) > 0
+
+
+def test_votes_of_no_documents():
+    assert quality.fit_votes({}, 6).log_odds([1] * 6) > 0
+
+
+def test_plain_and_function_words(spark):
+    texts = {
+        "The well-known (old) house, l'eau isn't «far».": (7, 1),
+        "the### and$$$ | | a1 b_c --": (0, 0),
+        "क्षेत्र и слово": (3, 0),
+        None: (0, 0),
+        "x" * 100_000 + "1 " + "of " * 1000: (1000, 1000),
+    }
+    rows = quality.text_features(documents(spark, [(i, t, *[None] * 5) for i, t in enumerate(texts)]), F.col("text"))
+    found = {r[0]: r[1:] for r in rows.select("doc_id", "_features.n_plain_words", "_features.n_function_words").collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
