@@ -55,6 +55,15 @@ def test_jaccard_join_at_lower_similarity_and_with_many_short_texts(spark):
     assert Counter((r["id"], r["n"], r["component"]) for r in found.collect()) == brute_components(rows, 2, 60)
 
 
+def test_long_words_with_a_regular_pattern_stay_apart(spark, work_dir):
+    # Made-up words: letter i tells whether i has an odd number of binary ones, and the other word swaps both letters.
+    one, other = ("".join("ab"[(i.bit_count() + swap) % 2] for i in range(4096)) for swap in (0, 1))
+    rows = [(1, one), (2, other), (3, f"{one} x y z {other} x y z"), (4, f"{other} x y z {one} x y z"), (5, f"{one} x y z {one} x y z")]
+    rows = [(*r, *[None] * 5) for r in rows]
+    found = jaccard_join.near_duplicate_documents(spark, save(documents(spark, rows), work_dir)).collect()
+    assert Counter(map(tuple, found)) == brute_components(rows)
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85])
 @pytest.mark.parametrize("size", [1, 2, 5, 6, 7, 8, 9, 30, 100, 999])
 def test_linked_unequal_sets_share_a_part(size, percent):
