@@ -46,13 +46,16 @@ class StreamSource:
     ``start`` is where a new stream begins: ``"earliest"``, ``"latest"`` or a
     time, which stands for the first offset of each partition that arrived then
     or later.  A restarted stream goes on from its checkpoint.  Every batch is
-    limited, the first included, to ``max_files_per_trigger`` files or
-    ``max_offsets_per_trigger`` messages from a broker.
+    limited, the first included, to ``max_files_per_trigger`` files, to files of
+    ``max_bytes_per_trigger`` together, or to ``max_offsets_per_trigger``
+    messages from a broker.  A limit in bytes keeps the number of batches in
+    proportion to the data, however many small files hold it.
     """
 
     path: str | None = None
     kafka_servers: str | None = None
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     start: str | datetime = "earliest"
 
@@ -80,6 +83,8 @@ class StreamSource:
         reader = spark.readStream.schema(schemas.TICK_MESSAGES)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        if self.max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(self.max_bytes_per_trigger))
         if is_file(spark, self.path):
             parent, name = parent_and_name(self.path)
             stream = reader.option("pathGlobFilter", name).parquet(parent)
@@ -88,8 +93,8 @@ class StreamSource:
         return stream.filter(F.col("topic").isin(topics))
 
 
-def data_set_source(data_dir: str, max_files_per_trigger: int | None = None) -> StreamSource:
-    return StreamSource(path=table_path(data_dir, "tick_messages"), max_files_per_trigger=max_files_per_trigger)
+def data_set_source(data_dir: str, max_bytes_per_trigger: int | None = None) -> StreamSource:
+    return StreamSource(path=table_path(data_dir, "tick_messages"), max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None) -> None:
@@ -174,6 +179,7 @@ def tick_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
 # Tick ingest from a chosen start position.
 # ----------------------------------------------------------------------------
 
+CATCH_UP_BYTES = 256 * 1024 * 1024
 START_SCHEMA = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("first_offset", T.LongType())])
 
 
@@ -215,7 +221,7 @@ def tick_stream_from_time(
 ) -> DataFrame:
     """Catch up on the tick topic from a given time; return the raw tick table."""
     work_dir = work_dir or new_run_dir(spark, "tick_stream_from_time")
-    run_tick_ingest_from(spark, data_set_source(data_dir, max_files_per_trigger=1), work_dir, start_at)
+    run_tick_ingest_from(spark, data_set_source(data_dir, CATCH_UP_BYTES), work_dir, start_at)
     return raw_tick_table(spark, work_dir)
 
 

@@ -254,3 +254,16 @@ def test_a_live_ingest_takes_only_new_messages(spark, sf_small, source_dir, work
     land(source_dir, [newest], 2)
     jobs.run_tick_ingest_from(spark, source, work_dir)
     assert {r["msg_offset"] for r in jobs.raw_tick_table(spark, work_dir).collect()} == {10**9, 10**9 + 1}
+
+
+def test_catching_up_takes_many_small_files_in_one_batch(spark, sf_small, work_dir):
+    data_dir = tempfile.mkdtemp(prefix="tick-data-")
+    os.mkdir(f"{data_dir}/tick_messages.parquet")
+    land(f"{data_dir}/tick_messages.parquet", split_log(sf_small, 6), 0)
+    start = dt.datetime(2000, 1, 1)
+    got = jobs.tick_stream_from_time(spark, data_dir, start, work_dir)
+    assert_same_rows(spark_rows(got), spark_rows(ticks.tick_stream_rows(spark, sf_small)))
+    assert [name for name in os.listdir(f"{work_dir}/raw_ticks") if name.startswith("batch_id=")] == ["batch_id=0"]
+    limited = jobs.data_set_source(data_dir, max_bytes_per_trigger=1)
+    jobs.run_tick_ingest_from(spark, limited, f"{work_dir}/limited", start)
+    assert sum(name.startswith("batch_id=") for name in os.listdir(f"{work_dir}/limited/raw_ticks")) == 6
