@@ -9,8 +9,10 @@ import os
 from pyspark.sql import functions as F
 
 from pricelake import schemas
+from pricelake.operators import risk
 from pricelake.plans import analytics, ingest, models, report
 from pricelake.plans import sql as reference_sql
+from pricelake.sources import csv
 from pricelake.sources.messages import MessageSink
 from pricelake.sources.quotes import landed_quotes
 from pricelake.sources.tables import StoredTable, stored_tables
@@ -82,6 +84,26 @@ def test_analytics_export_reads_back_equal(spark, sf_small, work_dir):
         assert sharpe.columns == ["ticker", "sharpe_ratio"]
 
 
+def test_exported_matrix_holds_every_correlation(spark, sf_small, work_dir):
+    pairs = analytics.return_correlations(spark, sf_small).where("type = 'index'")
+    want = {(r["ticker_a"], r["ticker_b"]): r["correlation"] for r in pairs.collect()}
+    tickers = sorted({a for a, _ in want})
+    lines = analytics.correlation_matrix(pairs, tickers)
+    assert len(lines.columns) == 1  # however many tickers there are
+    csv.write_csv_lines(lines, f"{work_dir}/matrix")
+    rows = spark.read.option("header", "true").csv(f"{work_dir}/matrix").collect()
+    got = {(r["ticker"], name): None if r[name] is None else float(r[name]) for r in rows for name in tickers}
+    assert got == want
+
+
+def test_returns_matrix_is_dealt_by_its_cells(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(risk, "TASK_CELLS", 10)
+    frame = analytics.price_analytics(spark, sf_small)
+    cells = frame.select("type", "timestamp").distinct().count() * frame.select("ticker").distinct().count()
+    plan = risk.returns_matrix(frame)._jdf.queryExecution().toString()
+    assert f"{-(-cells // 10)}), REPARTITION_BY_NUM" in plan
+
+
 def test_raw_table_init_creates_missing_and_keeps_existing(spark, sf_small, work_dir):
     created = ingest.raw_table_init(spark, work_dir)
     assert created.count() == 0
